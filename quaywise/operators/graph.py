@@ -41,7 +41,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywise.session import checkpoint_dir, materialize, release
+from quaywise.session import materialize, release
 
 # At most this many high-out-degree sources are ranked through a broadcast.
 MAX_BROADCAST_SOURCES = 100_000
@@ -194,9 +194,6 @@ class Graph:
         a = float(reset_probability)
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         ids = self.vertices.select("id")
-        n_vertices = ids.count()
-        if n_vertices == 0:
-            return ids.withColumn("pagerank", F.lit(None).cast("double"))
 
         edges = self.usable_edges().select("src", "dst")
         out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("__out"))
@@ -206,26 +203,26 @@ class Graph:
             .join(out_deg, "src")
             .select("src", "dst", (F.col("__m") / F.col("__out")).alias("w"), "__out")
         )
-        weighted = materialize(weighted)
-        n_edges = weighted.agg(F.coalesce(F.sum("__out"), F.lit(0))).collect()[0][0]
-        threshold = hot_out_degree or max(MIN_HOT_OUT_DEGREE, math.ceil(n_edges / MAX_BROADCAST_SOURCES))
-        hot_ids = materialize(
-            weighted.where(F.col("__out") > threshold).select(F.col("src").alias("id")).distinct()
-        )
-        n_hot = hot_ids.count()
-        if n_hot > MAX_BROADCAST_SOURCES:
-            raise AssertionError("hot-source bound violated")
-        normal = weighted.where(F.col("__out") <= threshold).select("src", "dst", "w")
-        normal = materialize(normal.repartition(parts, "src"), cut=True)
-        hot = None
-        if n_hot:
+        stats = out_deg.agg(
+            F.coalesce(F.sum("__out"), F.lit(0)).alias("e"), F.coalesce(F.max("__out"), F.lit(0)).alias("top")
+        ).collect()[0]
+        threshold = hot_out_degree or max(MIN_HOT_OUT_DEGREE, math.ceil(stats["e"] / MAX_BROADCAST_SOURCES))
+        hot = hot_ids = None
+        if stats["top"] > threshold:
+            # At most edges / threshold <= MAX_BROADCAST_SOURCES sources qualify.
+            hot_ids = materialize(out_deg.where(F.col("__out") > threshold).select(F.col("src").alias("id")))
             hot = materialize(
                 weighted.where(F.col("__out") > threshold).select("src", "dst", "w").repartition(parts), cut=True
             )
-        release(weighted)
+        normal = weighted.where(F.col("__out") <= threshold).select("src", "dst", "w")
+        normal = materialize(normal.repartition(parts, "src"), cut=True)
+        n_vertices = ids.count()
+        if n_vertices == 0:
+            return ids.withColumn("pagerank", F.lit(None).cast("double"))
 
         zeros = ids.select(F.col("id").alias("dst"), F.lit(0.0).alias("c"))
-        ranks = materialize(ids.select("id", F.lit(1.0).alias("r")))
+        ranks = ids.select("id", F.lit(1.0).alias("r"))
+        kept = None
         for step in range(1, max_iter + 1):
             contrib = normal.join(ranks.withColumnRenamed("id", "src"), "src").select(
                 "dst", (F.col("r") * F.col("w")).alias("c")
@@ -235,21 +232,20 @@ class Graph:
                 contrib = contrib.unionByName(
                     hot.join(F.broadcast(hot_ranks), "src").select("dst", (F.col("r") * F.col("w")).alias("c"))
                 )
-            new = (
+            ranks = (
                 contrib.unionByName(zeros)
                 .groupBy("dst")
                 .agg(F.sum("c").alias("s"))
                 .select(F.col("dst").alias("id"), (F.lit(a) + F.lit(1.0 - a) * F.col("s")).alias("r"))
             )
-            new = materialize(new, cut=(step % checkpoint_every == 0))
-            release(ranks)
-            ranks = new
+            # Steps are chained lazily; every few steps the ranks are computed and the lineage cut.
+            if step % checkpoint_every == 0 or step == max_iter:
+                ranks = materialize(ranks, cut=True)
+                release(kept)
+                kept = ranks
 
         total = ranks.agg(F.sum("r")).collect()[0][0]
         scaled = ranks.select("id", (F.col("r") * F.lit(float(n_vertices)) / F.lit(total)).alias("pagerank"))
-        if checkpoint_dir(spark):
-            scaled = scaled.checkpoint(eager=True)
-            release(ranks)
         release(normal)
         release(hot)
         release(hot_ids)

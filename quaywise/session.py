@@ -41,9 +41,13 @@ def materialize(df: DataFrame, cut: bool = False) -> DataFrame:
     in memory and on disk and the lineage is kept for recovery.
     """
     spark = df.sparkSession
-    if cut and checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cut and checkpoint_dir(spark):
+        # The checkpoint job reads the persisted copy instead of recomputing it.
+        kept.count()
+        saved = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return saved
     kept.count()
     return kept
 
