@@ -152,3 +152,8 @@ def train_on_sample(spark: SparkSession, folder: str, per_machine: int = 10, see
     rows = training_rows(spark, folder).withColumn(MACHINE, F.col("label"))
     sample = limit_per_key(rows, MACHINE, per_machine, [F.col("qtf_x1"), F.col("qtf_x2")])
     return fit_mlp(sample, INPUTS, "label", steps=STEPS, learning_rate=LEARNING_RATE, init=random_weights(seed))
+
+
+def score_points(model: MlpModel, points: DataFrame) -> DataFrame:
+    """Both raw outputs for each given input point (columns ``qtf_x1``, ``qtf_x2``)."""
+    return model.predict(points, INPUTS)
