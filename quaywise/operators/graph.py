@@ -15,12 +15,13 @@ Parallel edges and self-loops each count. Sinks leak rank during the loop and
 the final rescale restores the total to ``N``.
 
 Plan. Edge weights ``multiplicity / outdeg(src)`` are computed once, and the
-weighted edges are hash-partitioned by ``src`` and kept (checkpointed when a
-checkpoint folder is configured). Each step then
+weighted edges are written once as a table bucketed by ``src``
+(:class:`~quaywise.session.KeyedStore`) in the checkpoint folder. Each step then
 
-1. joins the kept edges with the current ranks on ``src``; the ranks are the
-   output of the previous step's aggregation by ``dst`` (= ``id``), so only
-   the ``N`` ranks move, never the edges;
+1. joins the stored edges with the current ranks on ``src`` (shuffled hash
+   join, ranks as the build side); the ranks are the output of the previous
+   step's aggregation by ``dst`` (= ``id``) into as many partitions as there
+   are buckets, so neither side is exchanged and the edges never move;
 2. sends ``rank * weight`` to ``dst`` and sums per ``dst`` with partial
    aggregation on the map side, so a vertex receiving a third of all edges
    costs one partial sum per map task;
@@ -41,7 +42,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywise.session import materialize, release
+from quaywise.session import KeyedStore, materialize, release
 
 # At most this many high-out-degree sources are ranked through a broadcast.
 MAX_BROADCAST_SOURCES = 100_000
@@ -189,11 +190,22 @@ class Graph:
         Vertex ids must be unique and non-null; edges with an unknown or null
         end are ignored.
         """
-        self.check_vertices()
-        spark = self.vertices.sparkSession
         a = float(reset_probability)
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ids = self.vertices.select("id")
+        # One pass both checks the ids and keeps them for the loop.
+        per_id = materialize(self.vertices.groupBy("id").agg(F.count(F.lit(1)).alias("n")))
+        problems = per_id.agg(
+            F.count_if(F.col("id").isNull()).alias("n_null"),
+            F.count_if(F.col("id").isNotNull() & (F.col("n") > 1)).alias("n_repeated"),
+            F.count(F.lit(1)).alias("n_ids"),
+        ).collect()[0]
+        if problems["n_null"] or problems["n_repeated"]:
+            release(per_id)
+            self.check_vertices()
+        n_vertices = problems["n_ids"]
+        ids = per_id.select("id")
+        if n_vertices == 0:
+            release(per_id)
+            return ids.withColumn("pagerank", F.lit(None).cast("double"))
 
         edges = self.usable_edges().select("src", "dst")
         out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("__out"))
@@ -203,50 +215,66 @@ class Graph:
             .join(out_deg, "src")
             .select("src", "dst", (F.col("__m") / F.col("__out")).alias("w"), "__out")
         )
-        stats = out_deg.agg(
-            F.coalesce(F.sum("__out"), F.lit(0)).alias("e"), F.coalesce(F.max("__out"), F.lit(0)).alias("top")
+        store = KeyedStore(weighted, "src", cache=True)
+        try:
+            return self._rank_loop(store, ids, n_vertices, a, max_iter, checkpoint_every, hot_out_degree)
+        finally:
+            store.close()
+            release(per_id)
+
+    def _rank_loop(self, store, ids, n_vertices, a, max_iter, checkpoint_every, hot_out_degree) -> DataFrame:
+        stored = store.df
+        stats = stored.agg(
+            F.count(F.lit(1)).alias("e"), F.coalesce(F.max("__out"), F.lit(0)).alias("top")
         ).collect()[0]
         threshold = hot_out_degree or max(MIN_HOT_OUT_DEGREE, math.ceil(stats["e"] / MAX_BROADCAST_SOURCES))
         hot = hot_ids = None
         if stats["top"] > threshold:
             # At most edges / threshold <= MAX_BROADCAST_SOURCES sources qualify.
-            hot_ids = materialize(out_deg.where(F.col("__out") > threshold).select(F.col("src").alias("id")))
             hot = materialize(
-                weighted.where(F.col("__out") > threshold).select("src", "dst", "w").repartition(parts), cut=True
+                stored.where(F.col("__out") > threshold).select("src", "dst", "w").repartition(store.buckets)
             )
-        normal = weighted.where(F.col("__out") <= threshold).select("src", "dst", "w")
-        normal = materialize(normal.repartition(parts, "src"), cut=True)
-        n_vertices = ids.count()
-        if n_vertices == 0:
-            return ids.withColumn("pagerank", F.lit(None).cast("double"))
-
-        zeros = ids.select(F.col("id").alias("dst"), F.lit(0.0).alias("c"))
-        ranks = ids.select("id", F.lit(1.0).alias("r"))
-        kept = None
+            hot_ids = materialize(hot.select("src").distinct())
+        # A filter on the stored rows keeps their bucketing by src.
+        normal = stored.where(F.col("__out") <= threshold).select("src", "dst", "w")
+
+        # Ranks are kept keyed by the name of the join key, so a step needs no renaming.
+        zeros = ids.select(F.col("id").alias("src"), F.lit(0.0).alias("c"))
+        ranks = ids.select(F.col("id").alias("src"), F.lit(1.0).alias("r"))
+        cut = None
         for step in range(1, max_iter + 1):
-            contrib = normal.join(ranks.withColumnRenamed("id", "src"), "src").select(
-                "dst", (F.col("r") * F.col("w")).alias("c")
+            # The ranks come from the previous aggregation by dst, or from a table bucketed on the
+            # vertex id, hash-partitioned like the stored edges: the join moves neither side.
+            contrib = normal.join(ranks.hint("shuffle_hash"), "src").select(
+                F.col("dst").alias("src"), (F.col("r") * F.col("w")).alias("c")
             )
             if hot is not None:
-                hot_ranks = ranks.join(F.broadcast(hot_ids), "id").withColumnRenamed("id", "src")
+                hot_ranks = ranks.join(F.broadcast(hot_ids), "src")
                 contrib = contrib.unionByName(
-                    hot.join(F.broadcast(hot_ranks), "src").select("dst", (F.col("r") * F.col("w")).alias("c"))
+                    hot.join(F.broadcast(hot_ranks), "src").select(
+                        F.col("dst").alias("src"), (F.col("r") * F.col("w")).alias("c")
+                    )
                 )
             ranks = (
                 contrib.unionByName(zeros)
-                .groupBy("dst")
-                .agg(F.sum("c").alias("s"))
-                .select(F.col("dst").alias("id"), (F.lit(a) + F.lit(1.0 - a) * F.col("s")).alias("r"))
+                .groupBy("src")
+                .agg((F.lit(a) + F.lit(1.0 - a) * F.sum("c")).alias("r"))
             )
-            # Steps are chained lazily; every few steps the ranks are computed and the lineage cut.
-            if step % checkpoint_every == 0 or step == max_iter:
+            # Steps are chained lazily. Every few steps the ranks are written out, which cuts the
+            # lineage; the last ones are checkpointed, since the caller reads them after this returns.
+            if step == max_iter:
                 ranks = materialize(ranks, cut=True)
-                release(kept)
-                kept = ranks
+            elif step % checkpoint_every == 0:
+                written = KeyedStore(ranks, "src")
+                if cut is not None:
+                    cut.close()
+                cut, ranks = written, written.df
+        if cut is not None:
+            cut.close()
 
         total = ranks.agg(F.sum("r")).collect()[0][0]
-        scaled = ranks.select("id", (F.col("r") * F.lit(float(n_vertices)) / F.lit(total)).alias("pagerank"))
-        release(normal)
         release(hot)
         release(hot_ids)
-        return scaled
+        return ranks.select(
+            F.col("src").alias("id"), (F.col("r") * F.lit(float(n_vertices)) / F.lit(total)).alias("pagerank")
+        )
