@@ -19,6 +19,7 @@ from quaywise.functions.columns import unit_hash, usable
 from quaywise.operators.naive_bayes import fit_naive_bayes, fit_naive_bayes_long, predict_long
 from quaywise.operators.split import keyed_split
 from quaywise.plans.classify import split_unit_sql
+from quaywise.session import materialize, release
 from quaywise.sources.tables import read_table
 
 ITEM_FEATURES = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
@@ -99,9 +100,10 @@ def documents_lang_nb(spark: SparkSession, folder: str, seed: int = 42, vocabula
         .limit(vocabulary)
     )
     vocab_list = [r[0] for r in top.collect()]
-    # The vocabulary has at most `vocabulary` rows, so it is broadcast.
+    # The vocabulary has at most `vocabulary` rows, so it is broadcast. Only its tokens are
+    # counted per document, and those counts are kept for fitting and scoring.
     vocab = spark.createDataFrame([(t,) for t in vocab_list], "token string")
-    counts = (
+    counts = materialize(
         tokens.join(F.broadcast(vocab), "token", "left_semi")
         .groupBy("doc_id", "lang", "side", "token")
         .agg(F.count(F.lit(1)).cast("double").alias("n"))
@@ -117,11 +119,15 @@ def documents_lang_nb(spark: SparkSession, folder: str, seed: int = 42, vocabula
     names = F.create_map(*[x for i, lang in enumerate(langs) for x in (F.lit(float(i)), F.lit(lang))])
     hit = names[F.col("prediction")] == F.col("lang")
     n = F.count(F.lit(1))
-    return scored.agg(
+    summary = scored.agg(
         n.alias("n_test"),
         F.count_if(hit).alias("n_correct"),
         F.try_divide(F.count_if(hit).cast("double"), n.cast("double")).alias("accuracy"),
     )
+    # The one-row summary is computed before the kept token counts are dropped.
+    result = spark.createDataFrame(summary.collect(), summary.schema)
+    release(counts)
+    return result
 
 
 def flag_vertices(spark: SparkSession, folder: str) -> DataFrame:
