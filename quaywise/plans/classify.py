@@ -15,11 +15,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaywise.functions.columns import TIMERS, usable
+from quaywise.operators.rows import label_expression
 from quaywise.operators.naive_bayes import NaiveBayesModel, accuracy, fit_naive_bayes
 from quaywise.operators.split import keyed_split, random_split
 from quaywise.plans.measurements import (
@@ -112,16 +113,21 @@ def split_unit_sql(key: str) -> str:
     return f"('0x' || substr(md5('42|' || {key}::VARCHAR), 1, 8))::BIGINT / 4294967296.0"
 
 
-def naive_bayes_sql(machines: list[str]) -> str:
-    """Common table expressions stating the keyed-split classifier over ``machines``.
+# The timer filter shared by the classifiers' SQL statements: present, numbers and not negative.
+_VALID_TIMERS_SQL = (
+    "qtf_x1 >= 0 AND qtf_x2 >= 0 AND qtf_x3 >= 0 AND qtf_x4 >= 0\n"
+    "    AND NOT isnan(qtf_x1) AND NOT isnan(qtf_x2) AND NOT isnan(qtf_x3) AND NOT isnan(qtf_x4)"
+)
 
-    ``labelled`` holds the valid rows with label (the machine's position in
-    the list) and side; ``model`` one row of log priors ``p<c>`` and log
-    weights ``t<c>_<j>``; ``scored`` the test rows with their prediction.
+
+def _naive_bayes_ctes(labelled_sql: str, k: int) -> str:
+    """Common table expressions fitting and applying the classifier to ``labelled_sql``.
+
+    ``labelled_sql`` yields ``qtf_id``, ``label`` (0 to k-1), ``x1`` to ``x4``
+    and ``side``. ``model`` is one row of log priors ``p<c>`` and log weights
+    ``t<c>_<j>``; ``scored`` holds the test rows with their prediction, ties
+    going to the lower label.
     """
-    cases = " ".join(f"WHEN '{m}' THEN {i}.0" for i, m in enumerate(machines))
-    in_list = ", ".join(f"'{m}'" for m in machines)
-    k = len(machines)
     model_cols = []
     for c in range(k):
         model_cols.append(
@@ -132,8 +138,10 @@ def naive_bayes_sql(machines: list[str]) -> str:
                 f"ln((max(s{j}) FILTER (WHERE label = {c}) + 1.0) / "
                 f"(max(s1 + s2 + s3 + s4) FILTER (WHERE label = {c}) + 4.0)) AS t{c}_{j}"
             )
+    # A class without training rows has no parameters and can never be predicted.
     scores = ", ".join(
-        f"m.p{c} + l.x1 * m.t{c}_1 + l.x2 * m.t{c}_2 + l.x3 * m.t{c}_3 + l.x4 * m.t{c}_4 AS s{c}"
+        f"coalesce(m.p{c} + l.x1 * m.t{c}_1 + l.x2 * m.t{c}_2 + l.x3 * m.t{c}_3 + l.x4 * m.t{c}_4, "
+        f"'-inf'::DOUBLE) AS s{c}"
         for c in range(k)
     )
     branches = []
@@ -142,14 +150,7 @@ def naive_bayes_sql(machines: list[str]) -> str:
         branches.append(f"WHEN {cond} THEN {c}.0")
     pred = "CASE " + " ".join(branches) + f" ELSE {k - 1}.0 END"
     return f"""
-labelled AS (
-  SELECT qtf_id, CASE qtf_qcno {cases} END AS label,
-         qtf_x1 AS x1, qtf_x2 AS x2, qtf_x3 AS x3, qtf_x4 AS x4,
-         CASE WHEN {split_unit_sql('qtf_id')} < 0.6 THEN 'train' ELSE 'test' END AS side
-  FROM qc_measurements
-  WHERE qtf_qcno IN ({in_list})
-    AND qtf_x1 >= 0 AND qtf_x2 >= 0 AND qtf_x3 >= 0 AND qtf_x4 >= 0
-    AND NOT isnan(qtf_x1) AND NOT isnan(qtf_x2) AND NOT isnan(qtf_x3) AND NOT isnan(qtf_x4)),
+labelled AS ({labelled_sql}),
 sums AS (
   SELECT label, count(*) AS n, sum(x1) AS s1, sum(x2) AS s2, sum(x3) AS s3, sum(x4) AS s4
   FROM labelled WHERE side = 'train' GROUP BY label),
@@ -160,6 +161,24 @@ scored AS (
 """
 
 
+def naive_bayes_sql(machines: list[str]) -> str:
+    """Common table expressions stating the keyed-split classifier over ``machines``.
+
+    ``labelled`` holds the valid rows with label (the machine's position in
+    the list) and side; ``model`` and ``scored`` are as in :func:`_naive_bayes_ctes`.
+    """
+    cases = " ".join(f"WHEN '{m}' THEN {i}.0" for i, m in enumerate(machines))
+    in_list = ", ".join(f"'{m}'" for m in machines)
+    labelled = f"""
+  SELECT qtf_id, CASE qtf_qcno {cases} END AS label,
+         qtf_x1 AS x1, qtf_x2 AS x2, qtf_x3 AS x3, qtf_x4 AS x4,
+         CASE WHEN {split_unit_sql('qtf_id')} < 0.6 THEN 'train' ELSE 'test' END AS side
+  FROM qc_measurements
+  WHERE qtf_qcno IN ({in_list})
+    AND {_VALID_TIMERS_SQL}"""
+    return _naive_bayes_ctes(labelled, len(machines))
+
+
 NB_MACHINE_ACCURACY_SQL = f"""
 WITH {naive_bayes_sql(["W101", "W102"])}
 SELECT (SELECT count(*) FROM labelled WHERE side = 'train') AS n_train,
@@ -366,3 +385,88 @@ def usable_case(cols=TIMERS):
     for c in cols:
         ok = usable(c) if ok is None else ok & usable(c)
     return ok
+
+
+# Characters stripped from both ends of a machine number before it is matched.
+NUMBER_PADDING = " \t\r\n"
+
+
+def machine_number(c: str) -> Column:
+    """A machine number as matched across tables: outer white space removed, upper case."""
+    return F.upper(F.trim(F.col(c), F.lit(NUMBER_PADDING)))
+
+
+def machine_kind_rows(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> tuple[DataFrame, dict]:
+    """Valid measurement rows of known machines, labelled by their machine's kind, with a keyed side.
+
+    Numbers spelled with other case or outer white space still find their
+    machine. The join lets Spark choose: the machine table is broadcast while
+    it is below the session's broadcast threshold, and otherwise both sides
+    are shuffled, with adaptive execution splitting the partitions of busy
+    machines.
+    """
+    machines = read_table(spark, folder, "machines").select(machine_number("machine_no").alias("__no"), "kind")
+    # One label per kind, in name order; the kinds are the few values of a small table's column.
+    kinds = sorted(r[0] for r in machines.where(F.col("kind").isNotNull()).select("kind").distinct().collect())
+    labels = {k: float(i) for i, k in enumerate(kinds)}
+    rows = (
+        measurements(spark, folder)
+        .select("qtf_id", MACHINE, *TIMERS)
+        .join(machines, machine_number(MACHINE) == F.col("__no"))
+        .where(usable_timers())
+        .select("qtf_id", label_expression("kind", labels).alias("label"), *TIMERS)
+        .where(F.col("label").isNotNull())
+    )
+    return keyed_split(rows, ["qtf_id"], (0.6, 0.4), seed), labels
+
+
+def nb_machine_kind_accuracy(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Per machine kind: training and test rows, correct test predictions and their share.
+
+    One classifier tells all kinds apart by the four timers; the accuracy of a
+    kind is the share of its test cycles predicted as that kind.
+    """
+    rows, labels = machine_kind_rows(spark, folder, seed)
+    model = fit_naive_bayes(rows.where(F.col("side") == "train"), "label", TIMERS, 1.0)
+    pred = model.prediction([F.col(c) for c in TIMERS])
+    is_test = F.col("side") == "test"
+    n_test = F.count_if(is_test)
+    n_correct = F.count_if(is_test & (pred == F.col("label")))
+    names = F.create_map(*[x for kind, label in labels.items() for x in (F.lit(label), F.lit(kind))])
+    return (
+        rows.groupBy("label")
+        .agg(
+            F.count_if(F.col("side") == "train").alias("n_train"),
+            n_test.alias("n_test"),
+            n_correct.alias("n_correct"),
+            F.try_divide(n_correct.cast("double"), n_test.cast("double")).alias("accuracy"),
+        )
+        .select(names[F.col("label")].alias("kind"), "n_train", "n_test", "n_correct", "accuracy")
+    )
+
+
+# The machine kinds the machine table may hold, in name order (their labels 0 to 3).
+MACHINE_KINDS = ["quay crane", "reach stacker", "straddle carrier", "yard crane"]
+
+_KIND_PADDING_SQL = "' ' || chr(9) || chr(13) || chr(10)"
+_KIND_CASES_SQL = " ".join(f"WHEN '{k}' THEN {i}.0" for i, k in enumerate(MACHINE_KINDS))
+_KIND_NAMES_SQL = ", ".join(f"({i}.0, '{k}')" for i, k in enumerate(MACHINE_KINDS))
+
+NB_MACHINE_KIND_ACCURACY_SQL = f"""
+WITH {_naive_bayes_ctes(f'''
+  SELECT q.qtf_id, CASE m.kind {_KIND_CASES_SQL} END AS label,
+         q.qtf_x1 AS x1, q.qtf_x2 AS x2, q.qtf_x3 AS x3, q.qtf_x4 AS x4,
+         CASE WHEN {split_unit_sql('q.qtf_id')} < 0.6 THEN 'train' ELSE 'test' END AS side
+  FROM qc_measurements q
+  JOIN machines m
+    ON upper(trim(q.qtf_qcno, {_KIND_PADDING_SQL})) = upper(trim(m.machine_no, {_KIND_PADDING_SQL}))
+  WHERE {_VALID_TIMERS_SQL.replace("qtf_x", "q.qtf_x")} AND m.kind IS NOT NULL''', len(MACHINE_KINDS))},
+names(label, kind) AS (VALUES {_KIND_NAMES_SQL}),
+per_label AS (
+  SELECT label, count(*) FILTER (WHERE side = 'train') AS n_train, count(*) FILTER (WHERE side = 'test') AS n_test
+  FROM labelled GROUP BY label),
+hits AS (SELECT label, count(*) AS n_correct FROM scored WHERE prediction = label GROUP BY label)
+SELECT kind, n_train, n_test, coalesce(n_correct, 0) AS n_correct,
+       CASE WHEN n_test > 0 THEN coalesce(n_correct, 0) / n_test::DOUBLE END AS accuracy
+FROM per_label JOIN names USING (label) LEFT JOIN hits USING (label)
+"""
