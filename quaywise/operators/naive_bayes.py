@@ -167,6 +167,47 @@ def fit_naive_bayes(
     return _build(labels, tuple(feature_cols), counts, sums, smoothing)
 
 
+def fit_naive_bayes_folds(
+    df: DataFrame,
+    label_col: str,
+    feature_cols: Sequence[str],
+    fold_col: str,
+    smoothing: float = 1.0,
+    max_classes: int = 10_000,
+) -> dict:
+    """One model per fold, each fitted on the rows of all the other folds.
+
+    A single aggregation by (fold, label) yields every fold's class counts and
+    feature sums; only those ``folds x classes`` rows reach the driver, which
+    adds up the other folds' rows for each model. Returns ``{fold: model}``;
+    a fold with no rows in the other folds gets no model.
+    """
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for j, c in enumerate(feature_cols):
+        aggs.append(F.sum(F.col(c)).alias(f"__s{j}"))
+        aggs.append(F.count_if(~usable(c)).alias(f"__bad{j}"))
+    rows = df.groupBy(F.col(fold_col).alias("__fold"), F.col(label_col).alias("__label")).agg(*aggs).collect()
+    if any(r["__label"] is None or r["__fold"] is None for r in rows):
+        raise InvalidFeatureError("null labels or folds in the training rows")
+    bad = sum(r[f"__bad{j}"] for r in rows for j in range(len(feature_cols)))
+    if bad:
+        raise InvalidFeatureError(f"{bad} feature values are null, NaN or negative")
+    models = {}
+    for fold in sorted({r["__fold"] for r in rows}):
+        others = [r for r in rows if r["__fold"] != fold]
+        labels = tuple(sorted({r["__label"] for r in others}))
+        if not labels:
+            continue
+        _check_labels(len(labels), max_classes)
+        counts = tuple(sum(int(r["__n"]) for r in others if r["__label"] == lab) for lab in labels)
+        sums = [
+            [math.fsum(float(r[f"__s{j}"]) for r in others if r["__label"] == lab) for j in range(len(feature_cols))]
+            for lab in labels
+        ]
+        models[fold] = _build(labels, tuple(feature_cols), counts, sums, smoothing)
+    return models
+
+
 def _build(labels, features, counts, sums, smoothing) -> NaiveBayesModel:
     k = len(labels)
     d = len(features)

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quaywise.functions.columns import TIMERS, usable
+from quaywise.functions.columns import TIMERS, unit_hash, usable
 from quaywise.operators.rows import label_expression
-from quaywise.operators.naive_bayes import NaiveBayesModel, accuracy, fit_naive_bayes
+from quaywise.operators.naive_bayes import NaiveBayesModel, accuracy, fit_naive_bayes, fit_naive_bayes_folds
 from quaywise.operators.split import keyed_split, random_split
 from quaywise.plans.measurements import (
     BUSIEST,
@@ -120,44 +120,56 @@ _VALID_TIMERS_SQL = (
 )
 
 
-def _naive_bayes_ctes(labelled_sql: str, k: int) -> str:
-    """Common table expressions fitting and applying the classifier to ``labelled_sql``.
-
-    ``labelled_sql`` yields ``qtf_id``, ``label`` (0 to k-1), ``x1`` to ``x4``
-    and ``side``. ``model`` is one row of log priors ``p<c>`` and log weights
-    ``t<c>_<j>``; ``scored`` holds the test rows with their prediction, ties
-    going to the lower label.
-    """
-    model_cols = []
+def _model_cols_sql(k: int) -> str:
+    """Log priors ``p<c>`` and log weights ``t<c>_<j>`` as aggregates over a ``sums`` relation
+    with one row per label (``label``, ``n``, ``s1`` to ``s4``)."""
+    cols = []
     for c in range(k):
-        model_cols.append(
-            f"ln((max(n) FILTER (WHERE label = {c}) + 1.0) / (sum(n) + count(*))) AS p{c}"
-        )
+        cols.append(f"ln((max(n) FILTER (WHERE label = {c}) + 1.0) / (sum(n) + count(*))) AS p{c}")
         for j in range(1, 5):
-            model_cols.append(
+            cols.append(
                 f"ln((max(s{j}) FILTER (WHERE label = {c}) + 1.0) / "
                 f"(max(s1 + s2 + s3 + s4) FILTER (WHERE label = {c}) + 4.0)) AS t{c}_{j}"
             )
+    return ", ".join(cols)
+
+
+def _scores_sql(k: int) -> str:
+    """Class scores ``s<c>`` of a row ``l`` under a model row ``m``."""
     # A class without training rows has no parameters and can never be predicted.
-    scores = ", ".join(
+    return ", ".join(
         f"coalesce(m.p{c} + l.x1 * m.t{c}_1 + l.x2 * m.t{c}_2 + l.x3 * m.t{c}_3 + l.x4 * m.t{c}_4, "
         f"'-inf'::DOUBLE) AS s{c}"
         for c in range(k)
     )
+
+
+def _prediction_sql(k: int) -> str:
+    """The best of the scores ``s<c>``; ties go to the lower label."""
     branches = []
     for c in range(k - 1):
         cond = " AND ".join(f"s{c} >= s{d}" for d in range(c + 1, k))
         branches.append(f"WHEN {cond} THEN {c}.0")
-    pred = "CASE " + " ".join(branches) + f" ELSE {k - 1}.0 END"
+    return "CASE " + " ".join(branches) + f" ELSE {k - 1}.0 END"
+
+
+def _naive_bayes_ctes(labelled_sql: str, k: int) -> str:
+    """Common table expressions fitting and applying the classifier to ``labelled_sql``.
+
+    ``labelled_sql`` yields ``qtf_id``, ``label`` (0 to k-1), ``x1`` to ``x4``
+    and ``side``. ``model`` is one row of log priors ``p<c>`` and log weights
+    ``t<c>_<j>``; ``scored`` holds the test rows with their prediction, ties
+    going to the lower label.
+    """
     return f"""
 labelled AS ({labelled_sql}),
 sums AS (
   SELECT label, count(*) AS n, sum(x1) AS s1, sum(x2) AS s2, sum(x3) AS s3, sum(x4) AS s4
   FROM labelled WHERE side = 'train' GROUP BY label),
-model AS (SELECT {", ".join(model_cols)} FROM sums),
+model AS (SELECT {_model_cols_sql(k)} FROM sums),
 scored AS (
-  SELECT *, {pred} AS prediction
-  FROM (SELECT l.qtf_id, l.label, {scores} FROM labelled l, model m WHERE l.side = 'test'))
+  SELECT *, {_prediction_sql(k)} AS prediction
+  FROM (SELECT l.qtf_id, l.label, {_scores_sql(k)} FROM labelled l, model m WHERE l.side = 'test'))
 """
 
 
@@ -470,3 +482,58 @@ SELECT kind, n_train, n_test, coalesce(n_correct, 0) AS n_correct,
        CASE WHEN n_test > 0 THEN coalesce(n_correct, 0) / n_test::DOUBLE END AS accuracy
 FROM per_label JOIN names USING (label) LEFT JOIN hits USING (label)
 """
+
+
+FOLDS = 5
+
+
+def nb_keyed_cross_validation(spark: SparkSession, folder: str, k: int = FOLDS, seed: int = SPLIT_SEED) -> DataFrame:
+    """Held-out accuracy of the W101/W102 classifier on each of ``k`` folds.
+
+    A cycle's fold comes from the hash of its id, so every version of a cycle
+    is tested in the same fold. All ``k`` models come from one aggregation,
+    and every row is scored by the model that did not see its fold in one
+    more pass.
+    """
+    rows = labeled_rows(measurements(spark, folder).select("qtf_id", MACHINE, *TIMERS), MACHINE_LABELS)
+    rows = rows.where(usable_timers()).withColumn(
+        "fold", F.floor(unit_hash("qtf_id", seed=seed) * F.lit(k)).cast("int")
+    )
+    models = fit_naive_bayes_folds(rows, "label", TIMERS, "fold")
+    xs = [F.col(c) for c in TIMERS]
+    pred = None
+    n_train = None
+    for fold, model in models.items():
+        is_fold = F.col("fold") == fold
+        trained_on = F.lit(sum(model.class_counts)).cast("bigint")
+        pred = F.when(is_fold, model.prediction(xs)) if pred is None else pred.when(is_fold, model.prediction(xs))
+        n_train = F.when(is_fold, trained_on) if n_train is None else n_train.when(is_fold, trained_on)
+    hit = F.coalesce(pred == F.col("label"), F.lit(False))
+    n = F.count(F.lit(1))
+    return rows.groupBy("fold").agg(
+        F.first(n_train).alias("n_train"),
+        n.alias("n_test"),
+        F.count_if(hit).alias("n_correct"),
+        F.try_divide(F.count_if(hit).cast("double"), n.cast("double")).alias("accuracy"),
+    )
+
+
+NB_KEYED_CROSS_VALIDATION_SQL = f"""
+WITH labelled AS (
+  SELECT qtf_id, CASE qtf_qcno WHEN 'W101' THEN 0.0 WHEN 'W102' THEN 1.0 END AS label,
+         qtf_x1 AS x1, qtf_x2 AS x2, qtf_x3 AS x3, qtf_x4 AS x4,
+         floor({split_unit_sql('qtf_id')} * {FOLDS})::INTEGER AS fold
+  FROM qc_measurements
+  WHERE qtf_qcno IN ('W101', 'W102') AND {_VALID_TIMERS_SQL}),
+folds AS (SELECT DISTINCT fold FROM labelled),
+sums AS (
+  SELECT f.fold, l.label, count(*) AS n, sum(l.x1) AS s1, sum(l.x2) AS s2, sum(l.x3) AS s3, sum(l.x4) AS s4
+  FROM folds f JOIN labelled l ON l.fold <> f.fold GROUP BY f.fold, l.label),
+model AS (SELECT fold, sum(n) AS n_train, {_model_cols_sql(2)} FROM sums GROUP BY fold),
+scored AS (
+  SELECT fold, n_train, label, {_prediction_sql(2)} AS prediction
+  FROM (SELECT l.fold, m.n_train, l.label, {_scores_sql(2)} FROM labelled l JOIN model m USING (fold)))
+SELECT fold, n_train, count(*) AS n_test, count(*) FILTER (WHERE prediction = label) AS n_correct,
+       count(*) FILTER (WHERE prediction = label) / count(*)::DOUBLE AS accuracy
+FROM scored GROUP BY fold, n_train
+"""

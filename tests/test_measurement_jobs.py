@@ -32,6 +32,7 @@ CASES = [
     (classify.nb_confusion_matrix, classify.NB_CONFUSION_MATRIX_SQL, False),
     (classify.nb_multiclass_machines, classify.NB_MULTICLASS_MACHINES_SQL, False),
     (classify.nb_machine_kind_accuracy, classify.NB_MACHINE_KIND_ACCURACY_SQL, False),
+    (classify.nb_keyed_cross_validation, classify.NB_KEYED_CROSS_VALIDATION_SQL, False),
     (classify.nb_pairwise_machines, classify.NB_PAIRWISE_MACHINES_SQL, False),
     (classify.nb_score_cases, classify.NB_SCORE_CASES_SQL, False),
 ]
