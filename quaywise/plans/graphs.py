@@ -348,3 +348,60 @@ def machine_graph_sampled_vertices(spark: SparkSession, folder: str, per_machine
     g = Graph(ids, read_table(spark, folder, "machine_links"))
     ranks = g.pagerank(RESET_PROBABILITY, STEPS)
     return sample.join(g.usable_in_degrees(), "id").join(ranks, "id")
+
+
+# The relation kinds counted one by one; any other or missing kind counts as other.
+PERSON_RELATION_KINDS = ["follow", "friend", "colleague"]
+
+
+def people_graph_top_ranked(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most central people by PageRank (ties by id), with their name, usable
+    in-degree and how many of those relations are of each kind.
+
+    Kinds are matched after trimming and lower-casing. Only the relations into
+    the ``k`` chosen people are counted: they meet a broadcast of those ``k``
+    ids, and the count per person is pre-aggregated on every map task, so a
+    person receiving a large share of all relations costs one partial row
+    per task.
+    """
+    people = read_table(spark, folder, "people").select("id", "name")
+    g = Graph(people, read_table(spark, folder, "relations"))
+    top = top_k(g.pagerank(RESET_PROBABILITY, STEPS), [F.col("pagerank").desc(), F.col("id").asc()], k)
+    kind = F.lower(F.trim(F.col("relationship")))
+    counts = [F.count_if(kind == name).alias(f"n_{name}") for name in PERSON_RELATION_KINDS]
+    other = F.count_if(kind.isNull() | ~kind.isin(*PERSON_RELATION_KINDS)).alias("n_other")
+    received = (
+        g.usable_edges()
+        .join(F.broadcast(top.select(F.col("id").alias("dst"))), "dst", "left_semi")
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.count(F.lit(1)).alias("in_degree"), *counts, other)
+    )
+    filled = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in received.columns if c != "id"]
+    return (
+        top.join(people, "id")
+        .join(received, "id", "left")
+        .select("pos", "id", "name", "pagerank", *filled)
+        .orderBy("pos")
+    )
+
+
+_KIND_COUNTS_SQL = ", ".join(
+    f"count(*) FILTER (WHERE lower(trim(r.relationship)) = '{name}') AS n_{name}" for name in PERSON_RELATION_KINDS
+)
+_KIND_LIST_SQL = ", ".join(f"'{name}'" for name in PERSON_RELATION_KINDS)
+
+PEOPLE_GRAPH_TOP_RANKED_SQL = pagerank_sql("SELECT id FROM people", _PEOPLE_EDGES_SQL) + f"""
+, top AS (
+  SELECT row_number() OVER (ORDER BY pagerank DESC, id) AS pos, id, pagerank FROM ranked
+  ORDER BY pagerank DESC, id LIMIT 10),
+recv AS (
+  SELECT r.dst, count(*) AS in_degree, {_KIND_COUNTS_SQL},
+         count(*) FILTER (WHERE r.relationship IS NULL OR lower(trim(r.relationship)) NOT IN ({_KIND_LIST_SQL})) AS n_other
+  FROM relations r JOIN people s ON r.src = s.id JOIN people d ON r.dst = d.id
+  GROUP BY r.dst)
+SELECT t.pos, t.id, p.name, t.pagerank, coalesce(in_degree, 0) AS in_degree,
+       {", ".join(f"coalesce(n_{name}, 0) AS n_{name}" for name in PERSON_RELATION_KINDS)},
+       coalesce(n_other, 0) AS n_other
+FROM top t JOIN people p ON p.id = t.id LEFT JOIN recv ON recv.dst = t.id
+ORDER BY t.pos
+"""

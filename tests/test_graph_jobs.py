@@ -83,6 +83,7 @@ CASES = [
     (g.machine_graph_report, g.MACHINE_GRAPH_REPORT_SQL, False),
     (g.people_graph_validate, g.PEOPLE_GRAPH_VALIDATE_SQL, False),
     (g.people_graph_report, g.PEOPLE_GRAPH_REPORT_SQL, False),
+    (g.people_graph_top_ranked, g.PEOPLE_GRAPH_TOP_RANKED_SQL, True),
     (g.trade_graph_pagerank, g.TRADE_GRAPH_PAGERANK_SQL, False),
 ]
 
