@@ -7,7 +7,7 @@ map task in the shuffle, not its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywise.functions.columns import TIMERS, any_nan, any_negative, any_null, finite
@@ -183,3 +183,50 @@ def approx_distinct_cycles(spark: SparkSession, folder: str, relative_sd: float
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("qtf_id", relative_sd).alias("approx_cycles"),
     )
+
+
+def is_late() -> Column:
+    """True for rows loaded more than :data:`LATE_AFTER_SECONDS` after their cycle."""
+    return delay_micros() > F.lit(LATE_AFTER_SECONDS * 1_000_000)
+
+
+def hourly_machine_stats(rows: DataFrame) -> DataFrame:
+    """Per machine and hour of cycle time: rows and the mean of each timer, NaN left out.
+
+    Works on a batch or a streaming DataFrame; a stream sets its watermark
+    on ``qtf_time`` before calling this. Means come from sums and counts, so
+    the aggregation combines partially on every map task.
+    """
+    sums = [F.sum(F.when(~F.isnan(c), F.col(c))).alias(f"s_{c}") for c in TIMERS]
+    counts = [F.count(F.when(~F.isnan(c), F.col(c))).alias(f"c_{c}") for c in TIMERS]
+    return (
+        rows.groupBy(F.col(MACHINE), F.window("qtf_time", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), *sums, *counts)
+        .select(
+            F.col(MACHINE),
+            F.col("w.start").alias("window_start"),
+            "n_rows",
+            *[F.try_divide(F.col(f"s_{c}"), F.col(f"c_{c}").cast("double")).alias(f"mean_x{c[-1]}") for c in TIMERS],
+        )
+    )
+
+
+def machine_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and hour of cycle time, over the stored rows that arrived on time.
+
+    The batch counterpart of the streaming hourly statistics: rows without a
+    machine number or loaded more than two days after their cycle are left
+    out, as the stream's watermark leaves them out.
+    """
+    rows = measurements(spark, folder).select(MACHINE, "qtf_time", "qtf_loaded_at", *TIMERS)
+    return hourly_machine_stats(rows.where(~is_late() & F.col(MACHINE).isNotNull()))
+
+
+MACHINE_HOURLY_STATS_SQL = """
+SELECT qtf_qcno, date_trunc('hour', qtf_time) AS window_start, count(*) AS n_rows,
+  avg(CASE WHEN NOT isnan(qtf_x1) THEN qtf_x1 END) AS mean_x1, avg(CASE WHEN NOT isnan(qtf_x2) THEN qtf_x2 END) AS mean_x2,
+  avg(CASE WHEN NOT isnan(qtf_x3) THEN qtf_x3 END) AS mean_x3, avg(CASE WHEN NOT isnan(qtf_x4) THEN qtf_x4 END) AS mean_x4
+FROM qc_measurements
+WHERE qtf_qcno IS NOT NULL AND epoch_us(qtf_loaded_at) - epoch_us(qtf_time) <= 172800000000
+GROUP BY 1, 2
+"""

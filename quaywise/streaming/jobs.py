@@ -31,7 +31,7 @@ from quaywise.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from quaywise.plans.classify import score_cases_with
 from quaywise.plans.loading import ROW_KEY, latest_versions, rejection_reason, upsert_measurements
 from quaywise.plans.measurements import MACHINE, MACHINE_LABELS, labeled_rows, usable_timers
-from quaywise.plans.quality import LATE_AFTER_SECONDS
+from quaywise.plans.quality import LATE_AFTER_SECONDS, hourly_machine_stats, is_late
 from quaywise.session import checkpoint_dir
 from quaywise.sources.snapshots import read_snapshot
 from quaywise.sources.tables import (
@@ -168,16 +168,6 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
-MACHINE_HOURLY_STATS_SQL = """
-SELECT qtf_qcno, date_trunc('hour', qtf_time) AS window_start, count(*) AS n_rows,
-  avg(CASE WHEN NOT isnan(qtf_x1) THEN qtf_x1 END) AS mean_x1, avg(CASE WHEN NOT isnan(qtf_x2) THEN qtf_x2 END) AS mean_x2,
-  avg(CASE WHEN NOT isnan(qtf_x3) THEN qtf_x3 END) AS mean_x3, avg(CASE WHEN NOT isnan(qtf_x4) THEN qtf_x4 END) AS mean_x4
-FROM qc_measurements
-WHERE qtf_qcno IS NOT NULL AND epoch_us(qtf_loaded_at) - epoch_us(qtf_time) <= 172800000000
-GROUP BY 1, 2
-"""
-
-
 def run_machine_hourly_stats(
     spark: SparkSession, source: str, out_root: str, progress: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -191,26 +181,10 @@ def run_machine_hourly_stats(
     version of each hour.
     """
     rows = read_deliveries(spark, source, MEASUREMENT_SCHEMA)
-    delay = F.unix_micros("qtf_loaded_at") - F.unix_micros("qtf_time")
-    late = delay > F.lit(LATE_AFTER_SECONDS * 1_000_000)
+    late = is_late()
     observed = rows.observe("late", F.count_if(late).alias("n_late"))
     on_time = observed.where(~late & F.col(MACHINE).isNotNull())
-    sums = [F.sum(F.when(~F.isnan(c), F.col(c))).alias(f"s_{c}") for c in TIMERS]
-    counts = [F.count(F.when(~F.isnan(c), F.col(c))).alias(f"c_{c}") for c in TIMERS]
-    stats = (
-        on_time.withWatermark("qtf_time", f"{LATE_AFTER_SECONDS} seconds")
-        .groupBy(F.col(MACHINE), F.window("qtf_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), *sums, *counts)
-        .select(
-            F.col(MACHINE),
-            F.col("w.start").alias("window_start"),
-            "n_rows",
-            *[
-                F.try_divide(F.col(f"s_{c}"), F.col(f"c_{c}").cast("double")).alias(f"mean_x{c[-1]}")
-                for c in TIMERS
-            ],
-        )
-    )
+    stats = hourly_machine_stats(on_time.withWatermark("qtf_time", f"{LATE_AFTER_SECONDS} seconds"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out_root}/updates", batch_id)

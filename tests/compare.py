@@ -76,3 +76,8 @@ def assert_same(df, folder: str, sql: str, digits: int = 6, ordered: bool = Fals
         d = sorted(d, key=_sort_key)
     diffs = [(a, b) for a, b in zip(s, d) if a != b]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
+
+
+def normalised(df, digits: int = 6) -> list[tuple]:
+    """A Spark result as a sorted list of normalised tuples, for comparing two Spark results."""
+    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=_sort_key)

@@ -24,6 +24,7 @@ CASES = [
     (q.feature_validation_report, q.FEATURE_VALIDATION_REPORT_SQL, False),
     (q.duplicate_rows_report, q.DUPLICATE_ROWS_REPORT_SQL, False),
     (q.late_rows_report, q.LATE_ROWS_REPORT_SQL, False),
+    (q.machine_hourly_stats, q.MACHINE_HOURLY_STATS_SQL, False),
     (q.keyed_split_rows, q.KEYED_SPLIT_SQL, False),
     (q.feature_standardize, q.FEATURE_STANDARDIZE_SQL, False),
     (classify.nb_machine_accuracy, classify.NB_MACHINE_ACCURACY_SQL, False),
