@@ -32,6 +32,7 @@ from quaywise.plans.measurements import (
     measurements,
     usable_timers,
 )
+from quaywise.session import materialize, release
 from quaywise.sources.tables import read_table, register_tables, scan
 
 SPLIT_SEED = 42
@@ -387,9 +388,14 @@ def nb_random_split_accuracy(spark: SparkSession, folder: str, seed: int | None
         import random
 
         seed = random.randrange(1 << 31)
-    split = random_split(rows, (0.6, 0.4), seed).persist()
+    # The split is kept so that fitting and scoring see the same sides; it is dropped once the
+    # one-row summary is computed.
+    split = materialize(random_split(rows, (0.6, 0.4), seed))
     model = fit_naive_bayes(split.where(F.col("side") == "train"), "label", TIMERS, 1.0)
-    return _summary(split, model, TIMERS)
+    summary = _summary(split, model, TIMERS)
+    result = spark.createDataFrame(summary.collect(), summary.schema)
+    release(split)
+    return result
 
 
 def usable_case(cols=TIMERS):
