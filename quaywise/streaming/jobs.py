@@ -121,7 +121,10 @@ def run_measurement_quarantine(
 
     Copies of one delivery (same ``qtf_id`` and ``qtf_loaded_at``) are
     dropped by the stream's de-duplication state, however far apart they
-    arrive.
+    arrive. That state keeps one key per delivered row and so grows with the
+    table; on a cluster, run the query with the RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``) so the keys live on
+    executor disk rather than in memory.
     """
     def split(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.withColumn("reason", rejection_reason()).persist()
