@@ -102,6 +102,16 @@ class KeyedStore:
         else:
             self.df = materialize(df.repartition(self.buckets, key))
 
+    @property
+    def name(self) -> str | None:
+        """The catalog name of the stored table while it is open (None without a checkpoint folder)."""
+        return self._table
+
+    @property
+    def location(self) -> str | None:
+        """The folder holding the stored table's files (None without a checkpoint folder)."""
+        return self._path
+
     def close(self) -> None:
         release(self.df)
         if self._table is None:
