@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from quaywise.functions.columns import TIMERS, unit_hash, usable
 from quaywise.operators.rows import label_expression
-from quaywise.operators.naive_bayes import NaiveBayesModel, accuracy, fit_naive_bayes, fit_naive_bayes_folds
+from quaywise.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes, fit_naive_bayes_folds
 from quaywise.operators.split import keyed_split, random_split
 from quaywise.plans.measurements import (
     BUSIEST,
