@@ -3,7 +3,7 @@
 All are lazy DataFrame transformations. The two that number rows in an
 order avoid a single-partition window:
 
-* :func:`with_positions` sorts with a range-partitioned shuffle and offsets
+* :func:`numbered_rows` (and :func:`with_positions`) sorts with a range-partitioned shuffle and offsets
   each sorted partition by the sizes of the ones before it, a table with one
   row per partition;
 * :func:`limit_per_key` is a ``row_number`` window with a limit, which Spark
@@ -14,6 +14,7 @@ order avoid a single-partition window:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,9 +53,22 @@ def encode_labels(
     return kept.select(*cols)
 
 
-def with_positions(
-    df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos"
-) -> DataFrame:
+@dataclass(frozen=True)
+class NumberedRows:
+    """Rows numbered in an order (``df``) and the sorted copy they are read from (``kept``).
+
+    ``df`` stays valid while the copy is kept; :meth:`release` drops the copy
+    once ``df`` has been written or collected.
+    """
+
+    df: DataFrame
+    kept: DataFrame
+
+    def release(self) -> None:
+        release(self.kept)
+
+
+def numbered_rows(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos") -> NumberedRows:
     """Sort ``df`` and number its rows 1..n in that order, without gaps.
 
     The sort is a range-partitioned shuffle. Each sorted partition numbers
@@ -78,8 +92,12 @@ def with_positions(
     numbered = kept.join(F.broadcast(offsets), "__pid").withColumn(
         pos_col, (F.col("__offset") + local + F.lit(1)).cast("bigint")
     )
-    out_cols = [pos_col] + [c for c in df.columns]
-    return numbered.select(*out_cols)
+    return NumberedRows(numbered.select(pos_col, *df.columns), kept)
+
+
+def with_positions(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos") -> DataFrame:
+    """The rows of :func:`numbered_rows`; the sorted copy stays kept for as long as the session."""
+    return numbered_rows(df, order_by, pos_col).df
 
 
 def limit_per_key(
@@ -130,8 +148,3 @@ def nan_last_order(c: str) -> list[Column]:
     this names the null placement explicitly.
     """
     return [F.col(c).asc_nulls_first()]
-
-
-def release_positions(df: DataFrame) -> None:
-    """Free the sorted copy held by :func:`with_positions`, once its result is written."""
-    release(df)
