@@ -1,0 +1,30 @@
+"""Groups of nodes that links connect, directly or through others."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaywise.llm.storage import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its group's smallest node) for each node of ``links`` (columns ``a``, ``b``) but the smallest ones.
+
+    Links are rewired in rounds: every node hands its larger neighbours to its smallest one, then its smaller ones.
+    Distances shrink fast, and each node ends with one link to its component. Both steps are an aggregation and a join,
+    so no node's links have to meet in one task. Links to itself or with a null are ignored.
+    """
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("a != b").distinct()
+    edges, before = stored(edges, "links"), None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        before = state
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        moved = edges.join(least, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
+        edges = stored(moved.select("e.u", F.col("e.m").alias("v")).where("u != v").distinct(), "links")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaywise.llm.decontamination import benchmark_overlap
 from quaywise.llm.packing import Limits, pack
+from quaywise.llm.simhash import near_duplicates
 from quaywise.llm.storage import new_folder
 from quaywise.llm.token_files import read_token_files, write_token_files
 from quaywise.llm.tokens import with_token_ids
@@ -40,3 +42,26 @@ def corpus_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "token-files")
     write_token_files(with_token_ids(ordered, "text", CORPUS_TOKENIZER, END_ID), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """Fingerprints of 4-word shingles, linked when at most 4 bits differ."""
+    return near_duplicates(docs, shingle=4, distance=4)
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the group of near-duplicates that it belongs to."""
+    found = near_duplicate_groups(read_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents with their benchmark passages; contaminated ones have them in a twentieth of their words or more."""
+    return benchmark_overlap(docs, items).withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document occurs in benchmark items, and in which."""
+    found = contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), "contaminated")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,29 +19,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Words whose ids a worker remembers; beyond that it starts anew. Bounds memory, never the result.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker remembers: those since it last set so many aside, and these. Bounds memory, never the result.
+REMEMBERED_WORDS = 350_000
 
-_RUNS = re.compile(r"\s\s|\s | \s")
 _PIECES = re.compile(r"\s*\S+|\s+")
 #: Python calls these white space, tokenizers don't; texts with them are encoded in one piece.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+_ACCENTED = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f"([ \n]?)([A-Za-z{_ACCENTED}]+)([.,]?)")
 
 
 class _Remembered(dict):
-    def __init__(self, encode, prefix: str = ""):
+    """Ids by piece. ``prefix`` is the white space that stands before every piece here."""
+
+    def __init__(self, encode: Callable[[str], bytes], prefix: str, after_line: dict | None = None):
         super().__init__()
-        self.encode, self.prefix = encode, prefix
+        self.encode, self.prefix, self.after_line, self.set_aside = encode, prefix, after_line, {}
 
     def __missing__(self, piece: str) -> bytes:
+        if self.after_line is not None and "\n" in piece:
+            # The last word of a line and the first of the next seldom meet again; only their own ids are kept.
+            first, *lines = piece.split("\n")
+            return self[first] + b"".join(self.after_line["\n" + line] for line in lines)
+        ids = self.set_aside.get(piece)
+        if ids is None:
+            ids = self.encode(self.prefix + piece)
         if len(self) >= REMEMBERED_WORDS:
+            self.set_aside = dict(self)
             self.clear()
-        self[piece] = ids = self.encode(self.prefix + piece)
+        self[piece] = ids
         return ids
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids with a ``tokenizers`` file.
+    """Encodes texts to little-endian unsigned 32-bit ids with a byte-level ``tokenizers`` file.
 
     Strings of special tokens inside a text are ordinary text, and no special tokens are added.
     """
@@ -50,23 +62,40 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.after_space = _Remembered(self._word_ids, " ")
-        self.other = _Remembered(self._word_ids)
-
-    def _word_ids(self, piece: str) -> bytes:
-        normalizer, model = self.tokenizer.normalizer, self.tokenizer.model
-        if normalizer is not None:
-            piece = normalizer.normalize_str(piece)
-        words = self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)
-        return np.array([t.id for word, _ in words for t in model.tokenize(word)], "<u4").tobytes()
+        self.model = self.tokenizer.model
+        # What the tokenizer makes of white space before a word, of capitals, accents and marks: asked once.
+        self.before = {space: self._words(f"{space}a") for space in ("", " ", "\n")}
+        self.lowers = self._words("A")[0] == self._words("a")[0]
+        self.accents = str.maketrans({c: self._words(c)[0] for c in _ACCENTED})
+        self.marks = {mark: self._ids(self._words(mark)) if mark else b"" for mark in ("", ".", ",")}
+        self.other = _Remembered(self._piece_ids, "")
+        self.after_space = _Remembered(self._piece_ids, " ", after_line=self.other)
+
+    def _words(self, text: str) -> list[str]:
+        if self.tokenizer.normalizer is not None:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _ids(self, words: list[str]) -> bytes:
+        return array("I", [t.id for word in words for t in self.model.tokenize(word)]).tobytes()
+
+    def _piece_ids(self, piece: str) -> bytes:
+        if plain := _PLAIN_WORD.fullmatch(piece):
+            space, letters, mark = plain.groups()
+            letters = (letters.lower() if self.lowers else letters).translate(self.accents)
+            *apart, joined = self.before[space]
+            return self._ids([*apart, joined[:-1] + letters]) + self.marks[mark]
+        return self._ids(self._words(piece))
 
     def encode(self, text: str) -> bytes:
+        spaced = text.replace("\n", " ")
+        if text and " ".join(spaced.split()) == spaced:
+            # Single spaces and line ends only, none of them outside.
+            first, *rest = text.split(" ")
+            return b"".join([*map(self.other.__getitem__, _PIECES.findall(first)), *map(self.after_space.__getitem__, rest)])
         if _SEPARATORS.search(text):
-            return self._word_ids(text)
-        if _RUNS.search(text) or text[:1].isspace() or text[-1:].isspace():
-            return b"".join(map(self.other.__getitem__, _PIECES.findall(text)))
-        first, *rest = text.split(" ")
-        return self.other[first] + b"".join(map(self.after_space.__getitem__, rest)) if first else b""
+            return self._ids(self._words(text))
+        return b"".join(map(self.other.__getitem__, _PIECES.findall(text)))
 
 
 @lru_cache(maxsize=2)

@@ -19,7 +19,7 @@ from quaywise.llm.tokens import WordEncoder, with_token_ids
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 ENCODERS = {f: WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], f)) for f in FILES}
 # Made up: white space, marks and control strings in odd places.
-PARTS = ["word", "Word's", " ", "  ", "\n", "\t", " ", "　", "\x1c", "!?", "'s", "́", "Σ", "日本", "12", "<|endoftext|>", "é"]
+PARTS = ["word", "Straße,", "ÀÉÎõü.", "end.\nStart", "it", ".", ",", "Word's", " ", "  ", "\n", "\t", " ", "　", "\x1c", "!?", "'s", "́", "Σ", "日本", "12", "<|endoftext|>", "é"]
 
 
 @pytest.mark.parametrize("name", FILES)
