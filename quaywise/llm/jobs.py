@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywise.llm.decontamination import benchmark_overlap
@@ -11,6 +11,7 @@ from quaywise.llm.simhash import near_duplicates
 from quaywise.llm.storage import new_folder
 from quaywise.llm.token_files import read_token_files, write_token_files
 from quaywise.llm.tokens import with_token_ids
+from quaywise.llm.toxicity import fit_toxicity, with_toxicity
 from quaywise.sources import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -65,3 +66,24 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), "contaminated")
+
+
+#: Documents that score this much are taken for toxic.
+TOXIC = 0.3
+
+
+def held_out() -> Column:
+    """A quarter of the documents, by a checksum of their ids, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def with_toxicity_of(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """Score ``docs`` with a model trained on the folder's labelled documents outside the held-out quarter."""
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    return with_toxicity(docs, fit_toxicity(read_table(spark, folder, "documents"), labels))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, and whether it is taken for toxic."""
+    scored = with_toxicity_of(read_table(spark, folder, "documents").select("doc_id", "text"), spark, folder)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
