@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from quaywise.llm.toxicity import fit_toxicity, with_toxicity
 
-CALM = ["harbour", "crane", "morning", "ship", "load", "window", "paper", "river", "cloud", "table", "green", "seven", "quiet", "engine"]
+SYLLABLES = ["ha", "crane", "mor", "ship", "lo", "win", "pa", "ri", "clou", "ta", "gree", "sev", "qui", "en"]
+CALM = [a + b for a in SYLLABLES for b in SYLLABLES]
 RUDE = ["blockhead", "numbskull", "nitwit"]
 
 
 def text(rng: random.Random, rude: bool) -> str:
-    words = [rng.choice(CALM) + rng.choice(["", "s", "ing", "er"]) for _ in range(rng.randint(20, 120))]
+    words = [rng.choice(CALM) for _ in range(rng.randint(20, 120))]
     for _ in range(rude * 3):
         words.insert(rng.randrange(len(words)), rng.choice(RUDE))
     return " ".join(words)
@@ -23,25 +24,25 @@ def text(rng: random.Random, rude: bool) -> str:
 @pytest.fixture(scope="module")
 def scored(spark):
     rng = random.Random(2)
-    rows = [(k, text(rng, k % 5 == 0), int(k % 5 == 0)) for k in range(900)]
+    rows = [(k, text(rng, k % 5 == 0), int(k % 5 == 0)) for k in range(2400)]
     docs = spark.createDataFrame([(k, t) for k, t, _ in rows], "doc_id long, text string")
-    labels = spark.createDataFrame([(k, y) for k, _, y in rows if k < 600] + [(None, 1), (5000, 1), (7, None)], "doc_id long, toxic int")
+    labels = spark.createDataFrame([(k, y) for k, _, y in rows if k < 2100] + [(None, 1), (50000, 1), (7, None)], "doc_id long, toxic int")
     model = fit_toxicity(docs, labels)
     # Made up misspellings, and odd rows.
-    extra = [(1000, f"{text(rng, False)[:150]} blokhead nitwitt numbskul"), (1001, None), (1002, ""), (1003, "..."), (1004, "crane " * 50_000), (None, "ship")]
+    extra = [(9000, f"{text(rng, False)[:150]} blokhead nitwitt numbskul"), (9001, None), (9002, ""), (9003, "..."), (9004, "crane " * 50_000), (None, "ship")]
     docs = docs.unionByName(spark.createDataFrame(extra, docs.schema)).withColumn("score", F.lit("clash"))
     return {r.doc_id: r.score for r in with_toxicity(docs, model).collect()}
 
 
 def test_held_out_texts(scored):
-    right = [(scored[k] >= 0.3) == (k % 5 == 0) for k in range(600, 900)]
+    right = [(scored[k] >= 0.3) == (k % 5 == 0) for k in range(2100, 2400)]
     assert sum(right) / len(right) > 0.97
 
 
 def test_misspellings_and_odd_rows(scored):
-    assert len(scored) == 906 and all(0 <= s <= 1 for s in scored.values())
-    assert scored[1000] > 0.5 and max(scored[k] for k in (1001, 1002, 1003, 1004, None)) < 0.3
-    assert scored[1001] == scored[1002] == scored[1003]
+    assert len(scored) == 2406 and all(0 <= s <= 1 for s in scored.values())
+    assert scored[9000] > 0.5 and max(scored[k] for k in (9001, 9002, 9003, 9004, None)) < 0.3
+    assert scored[9001] == scored[9002] == scored[9003]
 
 
 def test_nothing_to_learn_from(spark):
