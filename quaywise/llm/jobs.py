@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywise.llm.decontamination import benchmark_overlap
+from quaywise.llm.html_text import with_main_text
 from quaywise.llm.packing import Limits, pack
 from quaywise.llm.simhash import near_duplicates
 from quaywise.llm.storage import new_folder
@@ -87,3 +88,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, and whether it is taken for toxic."""
     scored = with_toxicity_of(read_table(spark, folder, "documents").select("doc_id", "text"), spark, folder)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = with_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
