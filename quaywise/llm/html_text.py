@@ -98,6 +98,10 @@ class BlockParser(HTMLParser):
         if self.depth.get(tag):
             self._close(tag)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Take ``<![...>`` for a comment, as browsers do; the standard parser gives up on malformed ones."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if not self.open or not self.open[-1][1]:
             self.texts.append(data)
