@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quaywise.llm.decontamination import benchmark_overlap
 from quaywise.llm.html_text import with_main_text
 from quaywise.llm.packing import Limits, pack
+from quaywise.llm.repeats import without_repeats
 from quaywise.llm.simhash import near_duplicates
 from quaywise.llm.storage import new_folder
 from quaywise.llm.token_files import read_token_files, write_token_files
@@ -94,3 +95,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = with_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that occur in an earlier one."""
+    found = without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.expr("aggregate(removed, 0L, (n, r) -> n + r.end - r.start)").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
