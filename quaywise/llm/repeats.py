@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quaywise.llm.storage import stored
+from quaywise.llm.storage import free_shuffles, stored
 from quaywise.session import partition_count
 
 LENGTH = 50
@@ -135,7 +135,8 @@ def equal_strings(octets: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np
         fresh[place] = True
         letters[~fresh], grown[~fresh] = transform, common
         letters[place] = before(active, done)
-        firsts = np.flatnonzero(np.diff(transform[order], prepend=0)) + m
+        counts = np.bincount(transform)[1:]
+        firsts = (np.cumsum(counts) - counts)[counts > 0] + m
         grown[place] = 0
         grown[touched[by_place] + m] = np.minimum(least + 1, LENGTH)
         grown[firsts] = 0
@@ -187,7 +188,14 @@ def repeated_ranges(found: np.ndarray, octets: np.ndarray) -> tuple[np.ndarray,
         _, first, copy = np.unique(padded.view(f"V{WIDTH + LENGTH}").ravel(), return_index=True, return_inverse=True)
         docs = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(docs, copy, found["doc"][some])
-        smallest = equal_strings(gather(octets, begins[some[first]], sizes[some[first]]), sizes[some[first]], docs)
+        # A group whose copies are all alike needs no matching.
+        kinds = found["tag"][some[first]]
+        _, kind, count = np.unique(kinds, return_inverse=True, return_counts=True)
+        smallest = np.where(np.arange(WIDTH) < found["strings"][some[first]][:, None], docs[:, None], np.iinfo(np.int64).max)
+        differ = np.flatnonzero(count[kind] > 1)
+        if len(differ):
+            chosen = some[first[differ]]
+            smallest[differ] = equal_strings(gather(octets, begins[chosen], sizes[chosen]), sizes[chosen], docs[differ])
         hit = smallest[copy] < found["doc"][some][:, None]
         some, hit = some[hit.any(axis=1)], hit[hit.any(axis=1)]
         # Strings of a segment start less than LENGTH apart, so its hits cover one range.
@@ -277,6 +285,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     names = [c for c in docs.columns if c not in ("removed", "kept")]
     ranges = stored(repeated_passages(docs, key, text), "repeats")
+    free_shuffles(docs.sparkSession)
     ranges = ranges.groupBy(F.col(key).alias("__key")).agg(F.collect_list(F.struct("start", "end")).alias("__ranges"))
     rows = docs.select(*(F.col(f"`{c}`") for c in names)).join(ranges, F.col(key) == F.col("__key"), "left").drop("__key")
 

@@ -6,6 +6,7 @@ takes an intermediate result with it, and are removed when the application ends.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -35,3 +36,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now; else they wait until the driver's JVM happens to clean up."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
