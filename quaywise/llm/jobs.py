@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quaywise.llm.decontamination import benchmark_overlap
 from quaywise.llm.html_text import with_main_text
 from quaywise.llm.packing import Limits, pack
+from quaywise.llm.passages import common_passages
 from quaywise.llm.repeats import without_repeats
 from quaywise.llm.simhash import near_duplicates
 from quaywise.llm.storage import new_folder
@@ -79,10 +80,10 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def with_toxicity_of(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+def with_toxicity_of(docs: DataFrame, spark: SparkSession, folder: str, to: str = "score") -> DataFrame:
     """Score ``docs`` with a model trained on the folder's labelled documents outside the held-out quarter."""
     labels = read_table(spark, folder, "labels").where(~held_out())
-    return with_toxicity(docs, fit_toxicity(read_table(spark, folder, "documents"), labels))
+    return with_toxicity(docs, fit_toxicity(read_table(spark, folder, "documents"), labels), to=to)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +108,8 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 40 words and more that documents share with earlier ones, up to a fifth of the words edited."""
+    return common_passages(read_table(spark, folder, "documents"), words=40, similarity=0.8)

@@ -276,14 +276,14 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[heads].tolist(), np.append(reach[heads[1:] - 1], reach[-1]).tolist(), strict=True))
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str = "removed", kept: str = "kept") -> DataFrame:
     """Add ``removed`` (the byte ranges that repeat, in order) and ``kept`` (the remaining bytes) to every row.
 
     Texts are taken as UTF-8 bytes; null counts as empty. Strings are judged on the input, whatever else is removed.
     Keys should be unique. Repeated rows stay and lose the same ranges. Rows with a null key are kept whole. Columns
-    already named ``removed`` or ``kept`` are replaced.
+    already named so are replaced.
     """
-    names = [c for c in docs.columns if c not in ("removed", "kept")]
+    names = [c for c in docs.columns if c not in (removed, kept)]
     ranges = stored(repeated_passages(docs, key, text), "repeats")
     free_shuffles(docs.sparkSession)
     ranges = ranges.groupBy(F.col(key).alias("__key")).agg(F.collect_list(F.struct("start", "end")).alias("__ranges"))
@@ -292,16 +292,16 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            removed, kept = [], []
+            spans, rest = [], []
             for value, some in zip(batch.column(text), batch.column("__ranges"), strict=True):
                 data, gone = (value.as_py() or "").encode(), []
                 if some.is_valid:
                     gone = merged(some.values.field("start").to_numpy(), some.values.field("end").to_numpy())
                 edges = [0, *(e for r in gone for e in r), len(data)]
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                removed.append([{"start": a, "end": b} for a, b in gone])
-            yield pa.record_batch([*batch.columns[:-1], pa.array(removed, kind), pa.array(kept, pa.binary())], [*names, "removed", "kept"])
+                rest.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                spans.append([{"start": a, "end": b} for a, b in gone])
+            yield pa.record_batch([*batch.columns[:-1], pa.array(spans, kind), pa.array(rest, pa.binary())], [*names, removed, kept])
 
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
-    added = [T.StructField("removed", T.ArrayType(span)), T.StructField("kept", T.BinaryType())]
+    added = [T.StructField(removed, T.ArrayType(span)), T.StructField(kept, T.BinaryType())]
     return rows.mapInArrow(cut, T.StructType([*(docs.schema[c] for c in names), *added]))
