@@ -6,7 +6,6 @@ takes an intermediate result with it, and are removed when the application ends.
 
 from __future__ import annotations
 
-import gc
 import tempfile
 import uuid
 
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaywise.session import checkpoint_dir
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path of its own in the shared folder; a local session without one gets a temporary folder."""
@@ -31,14 +32,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and return the written table."""
+    """Write ``df`` as Parquet in the shared folder and return the written table.
+
+    The shuffle files behind it are deleted as soon as it is written, so a job's steps don't add up on disk.
+    """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now; else they wait until the driver's JVM happens to clean up."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
