@@ -208,13 +208,10 @@ class Graph:
             return ids.withColumn("pagerank", F.lit(None).cast("double"))
 
         edges = self.usable_edges().select("src", "dst")
-        out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("__out"))
-        weighted = (
-            edges.groupBy("src", "dst")
-            .agg(F.count(F.lit(1)).alias("__m"))
-            .join(out_deg, "src")
-            .select("src", "dst", (F.col("__m") / F.col("__out")).alias("w"), "__out")
-        )
+        pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("__m"))
+        # Parallel edges count in a source's weights, but it has one stored row for each destination.
+        sources = pairs.groupBy("src").agg(F.sum("__m").alias("__all"), F.count(F.lit(1)).alias("__out"))
+        weighted = pairs.join(sources, "src").select("src", "dst", (F.col("__m") / F.col("__all")).alias("w"), "__out")
         store = KeyedStore(weighted, "src", cache=True)
         try:
             return self._rank_loop(store, ids, n_vertices, a, max_iter, checkpoint_every, hot_out_degree)

@@ -40,8 +40,6 @@ from quaywise.functions.layers import dense, relu
 
 # Training rows per partition of the cached training set.
 ROWS_PER_PARTITION = 500_000
-# Up to this many partitions the per-partition gradient rows are added on the driver.
-MAX_COLLECTED_PARTITIONS = 256
 
 
 class DivergedError(ArithmeticError):
@@ -200,11 +198,10 @@ def fit_mlp(
         *[x.alias(f"x{i}") for i, x in enumerate(model.scaled([F.col(c) for c in feature_cols]))],
         F.col(label_col).alias("y"),
     )
-    spark = df.sparkSession
     n_rows = n_known if standardize else scaled.count()
     if n_rows == 0:
         raise ValueError("no training rows")
-    parts = partitions or max(1, min(4 * spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    parts = partitions or math.ceil(n_rows / ROWS_PER_PARTITION)
     cached = scaled.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
 
@@ -218,13 +215,9 @@ def fit_mlp(
     try:
         for step in range(steps + 1):
             fn = _partition_gradients(w1, b1, w2, b2, n_in)
-            per_part = cached.mapInArrow(fn, schema)
-            if parts <= MAX_COLLECTED_PARTITIONS:
-                # One row per partition, a bounded handful, is cheaper to add up here than in a shuffle.
-                got = per_part.collect()
-                sums = {c: math.fsum(r[c] for r in got) for c in schema.fieldNames()}
-            else:
-                sums = per_part.agg(*[F.sum(c).alias(c) for c in schema.fieldNames()]).collect()[0].asDict()
+            # One short row per partition, that is per half a million training rows, reaches the driver.
+            got = cached.mapInArrow(fn, schema).collect()
+            sums = {c: math.fsum(r[c] for r in got) for c in schema.fieldNames()}
             loss = sums["loss"] / n_rows
             if not math.isfinite(loss):
                 raise DivergedError(f"loss is {loss} before step {step + 1}")

@@ -34,9 +34,6 @@ from pyspark.sql import types as T
 
 from quaywise.functions.columns import usable
 
-# Upper bound on the parameter table shipped to every task in long-format scoring.
-MAX_BROADCAST_PARAMETERS = 2_000_000
-
 
 class EmptyTrainingSetError(ValueError):
     """Raised when a classifier is fitted on no rows."""
@@ -130,19 +127,11 @@ def _label_name(label) -> str:
     return str(int(f)) if f.is_integer() else str(label)
 
 
-def _check_labels(k: int, max_classes: int) -> None:
-    if k == 0:
-        raise EmptyTrainingSetError("no training rows")
-    if k > max_classes:
-        raise ValueError(f"{k} classes exceed the limit of {max_classes}")
-
-
 def fit_naive_bayes(
     df: DataFrame,
     label_col: str,
     feature_cols: Sequence[str],
     smoothing: float = 1.0,
-    max_classes: int = 10_000,
 ) -> NaiveBayesModel:
     """Fit on the rows of ``df`` (one pass, one row per class reaches the driver).
 
@@ -157,7 +146,8 @@ def fit_naive_bayes(
     if any(r["__label"] is None for r in rows):
         raise InvalidFeatureError("null labels in the training rows")
     rows = sorted(rows, key=lambda r: r["__label"])
-    _check_labels(len(rows), max_classes)
+    if not rows:
+        raise EmptyTrainingSetError("no training rows")
     bad = sum(r[f"__bad{j}"] for r in rows for j in range(len(feature_cols)))
     if bad:
         raise InvalidFeatureError(f"{bad} feature values are null, NaN or negative")
@@ -173,7 +163,6 @@ def fit_naive_bayes_folds(
     feature_cols: Sequence[str],
     fold_col: str,
     smoothing: float = 1.0,
-    max_classes: int = 10_000,
 ) -> dict:
     """One model per fold, each fitted on the rows of all the other folds.
 
@@ -198,7 +187,6 @@ def fit_naive_bayes_folds(
         labels = tuple(sorted({r["__label"] for r in others}))
         if not labels:
             continue
-        _check_labels(len(labels), max_classes)
         counts = tuple(sum(int(r["__n"]) for r in others if r["__label"] == lab) for lab in labels)
         sums = [
             [math.fsum(float(r[f"__s{j}"]) for r in others if r["__label"] == lab) for j in range(len(feature_cols))]
@@ -228,7 +216,6 @@ def fit_naive_bayes_long(
     value_col: str,
     features: Sequence,
     smoothing: float = 1.0,
-    max_classes: int = 10_000,
 ) -> NaiveBayesModel:
     """Fit from long-format counts.
 
@@ -239,7 +226,8 @@ def fit_naive_bayes_long(
     """
     class_rows = rows.groupBy(F.col(label_col).alias("__label")).agg(F.count(F.lit(1)).alias("__n")).collect()
     class_rows = sorted(class_rows, key=lambda r: r["__label"])
-    _check_labels(len(class_rows), max_classes)
+    if not class_rows:
+        raise EmptyTrainingSetError("no training rows")
     sums_rows = (
         values.groupBy(F.col(label_col).alias("__label"), F.col(feature_col).alias("__f"))
         .agg(F.sum(value_col).alias("__s"), F.count_if(~usable(value_col)).alias("__bad"))
@@ -271,9 +259,8 @@ def predict_long(
     """Predict for long-format examples: ``rows`` lists the examples by ``row_key``,
     ``values`` their non-zero (row_key, feature, value) entries.
 
-    Each value meets the parameter table (``K x D`` rows, broadcast below
-    :data:`MAX_BROADCAST_PARAMETERS`, joined by shuffle above it) and the
-    products are summed per example and class. Examples without any value
+    Each value is joined with the parameter table (``K x D`` rows) in the way
+    Spark chooses by its size, and the products are summed per example and class. Examples without any value
     keep the class priors. Returns ``rows`` with ``prediction_col``.
     """
     k = len(model.labels)
@@ -293,8 +280,6 @@ def predict_long(
             ]
         ),
     )
-    if len(theta_rows) <= MAX_BROADCAST_PARAMETERS:
-        theta = F.broadcast(theta)
     partial = (
         values.select(row_key, F.col(feature_col).alias("__f"), F.col(value_col).alias("__v"))
         .join(theta, "__f")
@@ -316,14 +301,3 @@ def predict_long(
         F.max(F.struct(F.col("__score").alias("s"), (-F.col("__label")).alias("neg"))).alias("__best")
     )
     return rows.join(best.select(row_key, (-F.col("__best.neg")).alias(prediction_col)), row_key, "left")
-
-
-def accuracy(df: DataFrame, prediction_col: str = "prediction", label_col: str = "label") -> DataFrame:
-    """One row: test rows, correct predictions and their share (null without test rows)."""
-    n = F.count(F.lit(1))
-    hits = F.count_if(F.col(prediction_col) == F.col(label_col))
-    return df.agg(
-        n.alias("n_test"),
-        hits.alias("n_correct"),
-        F.try_divide(hits.cast("double"), n.cast("double")).alias("accuracy"),
-    )

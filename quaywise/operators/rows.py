@@ -139,12 +139,3 @@ def count_rows(df: DataFrame, predicate: Column) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.coalesce(predicate, F.lit(False))).alias("n_matching"),
     )
-
-
-def nan_last_order(c: str) -> list[Column]:
-    """Ascending order on a double with nulls first and NaN after every number.
-
-    Spark already sorts NaN above all numbers and treats -0.0 as equal to 0.0;
-    this names the null placement explicitly.
-    """
-    return [F.col(c).asc_nulls_first()]

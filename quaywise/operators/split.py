@@ -1,7 +1,8 @@
 """Train/test splits.
 
-* :func:`random_split` draws each row's side independently from a seeded
-  generator. It is repeatable for the same input files and partitioning.
+* :func:`random_split` draws each row's side independently. Given columns that
+  state the row's position in its files, the draw is repeatable however the
+  files are read; else it follows the partitioning.
 * :func:`keyed_split` derives the side from an md5 hash of key columns, so it
   is the same on every run, engine and partitioning, and all rows sharing a
   key (for instance re-delivered versions of one work cycle) share a side.
@@ -44,9 +45,15 @@ def random_split(
     seed: int = 42,
     names: Sequence[str] = ("train", "test"),
     side_col: str = "side",
+    position: Sequence[str | Column] | None = None,
 ) -> DataFrame:
-    """Give each row a side drawn with probabilities proportional to ``weights``."""
-    return df.withColumn(side_col, _side_for(F.rand(seed), weights, names))
+    """Give each row a side drawn with probabilities proportional to ``weights``.
+
+    ``position`` names columns that tell rows apart, such as file name and row
+    number, from which the draw is hashed.
+    """
+    draw = F.rand(seed) if position is None else unit_hash(*position, seed=seed)
+    return df.withColumn(side_col, _side_for(draw, weights, names))
 
 
 def keyed_split(

@@ -398,13 +398,6 @@ def nb_random_split_accuracy(spark: SparkSession, folder: str, seed: int | None
     return result
 
 
-def usable_case(cols=TIMERS):
-    ok = None
-    for c in cols:
-        ok = usable(c) if ok is None else ok & usable(c)
-    return ok
-
-
 # Characters stripped from both ends of a machine number before it is matched.
 NUMBER_PADDING = " \t\r\n"
 

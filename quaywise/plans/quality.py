@@ -88,9 +88,10 @@ FROM qc_measurements GROUP BY qtf_qcno
 
 
 def random_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """Each row sent to train or test with probability 0.6 / 0.4, repeatable for a seed."""
-    df = measurements(spark, folder).select("qtf_id", "qtf_loaded_at")
-    return random_split_op(df, (0.6, 0.4), seed)
+    """Each row sent to train or test with probability 0.6 / 0.4, repeatable for a seed however the files are read."""
+    place = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
+    df = measurements(spark, folder).select("qtf_id", "qtf_loaded_at", *place)
+    return random_split_op(df, (0.6, 0.4), seed, position=["file", "row"]).drop("file", "row")
 
 
 def keyed_split_rows(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
@@ -191,22 +192,22 @@ def is_late() -> Column:
 
 
 def hourly_machine_stats(rows: DataFrame) -> DataFrame:
-    """Per machine and hour of cycle time: rows and the mean of each timer, NaN left out.
+    """Per machine and hour of cycle time: on-time rows, the mean of each of their timers (NaN left out), and late rows.
 
-    Works on a batch or a streaming DataFrame; a stream sets its watermark
-    on ``qtf_time`` before calling this. Means come from sums and counts, so
-    the aggregation combines partially on every map task.
+    Works on a batch or a streaming DataFrame. Means come from sums and
+    counts, so the aggregation combines partially on every map task.
     """
-    sums = [F.sum(F.when(~F.isnan(c), F.col(c))).alias(f"s_{c}") for c in TIMERS]
-    counts = [F.count(F.when(~F.isnan(c), F.col(c))).alias(f"c_{c}") for c in TIMERS]
+    sums = [F.sum(F.when(~is_late() & ~F.isnan(c), F.col(c))).alias(f"s_{c}") for c in TIMERS]
+    counts = [F.count(F.when(~is_late() & ~F.isnan(c), F.col(c))).alias(f"c_{c}") for c in TIMERS]
     return (
         rows.groupBy(F.col(MACHINE), F.window("qtf_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), *sums, *counts)
+        .agg(F.count_if(~is_late()).alias("n_rows"), F.count_if(is_late()).alias("n_late"), *sums, *counts)
         .select(
             F.col(MACHINE),
             F.col("w.start").alias("window_start"),
             "n_rows",
             *[F.try_divide(F.col(f"s_{c}"), F.col(f"c_{c}").cast("double")).alias(f"mean_x{c[-1]}") for c in TIMERS],
+            "n_late",
         )
     )
 
@@ -216,10 +217,10 @@ def machine_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
 
     The batch counterpart of the streaming hourly statistics: rows without a
     machine number or loaded more than two days after their cycle are left
-    out, as the stream's watermark leaves them out.
+    out, as the stream leaves them out.
     """
     rows = measurements(spark, folder).select(MACHINE, "qtf_time", "qtf_loaded_at", *TIMERS)
-    return hourly_machine_stats(rows.where(~is_late() & F.col(MACHINE).isNotNull()))
+    return hourly_machine_stats(rows.where(~is_late() & F.col(MACHINE).isNotNull())).drop("n_late")
 
 
 MACHINE_HOURLY_STATS_SQL = """

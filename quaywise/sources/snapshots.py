@@ -31,7 +31,10 @@ def latest_version(spark: SparkSession, root: str) -> int:
     """The newest committed snapshot number, 0 for a table without any."""
     try:
         row = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(root)).agg({"version": "max"}).collect()[0]
-    except AnalysisException:
+    except AnalysisException as problem:
+        # Any other fault must not make a table look empty: the next merge would overwrite it.
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0
     return int(row[0] or 0)
 

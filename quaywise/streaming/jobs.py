@@ -20,6 +20,7 @@ result. The ``stream_*`` jobs run a query over a bounded folder to the end
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from quaywise.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from quaywise.plans.classify import score_cases_with
 from quaywise.plans.loading import ROW_KEY, latest_versions, rejection_reason, upsert_measurements
 from quaywise.plans.measurements import MACHINE, MACHINE_LABELS, labeled_rows, usable_timers
-from quaywise.plans.quality import LATE_AFTER_SECONDS, hourly_machine_stats, is_late
+from quaywise.plans.quality import LATE_AFTER_SECONDS, hourly_machine_stats
 from quaywise.session import checkpoint_dir
 from quaywise.sources.snapshots import read_snapshot
 from quaywise.sources.tables import (
@@ -42,16 +43,17 @@ from quaywise.sources.tables import (
     table_path,
 )
 
-# Files taken per micro-batch when reading a delivery folder.
-FILES_PER_BATCH = 1
+# Size of the files taken per micro-batch when reading a delivery folder; one file at least.
+BYTES_PER_BATCH = 4 << 30
 
 
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's outputs and progress, under the session's shared folders.
 
-    Uses ``spark.checkpoint.dir`` when set, else the warehouse folder.
     """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = checkpoint_dir(spark)
+    if base is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{base.rstrip('/')}/quaywise-streams/{name}-{uuid.uuid4().hex}"
 
 
@@ -60,9 +62,9 @@ def deliveries_of(folder: str, name: str) -> str:
     return f"{table_path(folder, name)}*"
 
 
-def read_deliveries(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_deliveries(spark: SparkSession, path: str, schema: T.StructType, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files under ``path`` (or matching it), oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
 def _batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -167,27 +169,24 @@ HOURLY_SCHEMA = T.StructType(
         T.StructField("mean_x2", T.DoubleType()),
         T.StructField("mean_x3", T.DoubleType()),
         T.StructField("mean_x4", T.DoubleType()),
+        T.StructField("n_late", T.LongType()),
     ]
 )
 
 
 def run_machine_hourly_stats(
-    spark: SparkSession, source: str, out_root: str, progress: str, available_now: bool = True
+    spark: SparkSession, source: str, out_root: str, progress: str, available_now: bool = True, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> StreamingQuery:
     """Per machine and hour of cycle time: streamed cycles and mean timers.
 
-    Rows loaded more than two days after their cycle are late and left out;
-    the stream counts them as the observed metric ``late.n_late``. The
-    watermark trails the newest cycle time by the same two days, so an hour
-    leaves the state once no on-time row can reach it any more. Each batch
-    writes the hours it changed; :func:`hourly_stats_table` keeps the newest
-    version of each hour.
+    Rows loaded more than two days after their cycle are late: they are
+    counted beside the statistics, not in them. Files may hold cycles of any
+    age, so no hour is ever taken for finished because newer cycles were seen.
+    The state is one row per machine and hour, as many as the result has.
+    Each batch writes the hours it changed; :func:`hourly_stats_table`
+    publishes them.
     """
-    rows = read_deliveries(spark, source, MEASUREMENT_SCHEMA)
-    late = is_late()
-    observed = rows.observe("late", F.count_if(late).alias("n_late"))
-    on_time = observed.where(~late & F.col(MACHINE).isNotNull())
-    stats = hourly_machine_stats(on_time.withWatermark("qtf_time", f"{LATE_AFTER_SECONDS} seconds"))
+    stats = hourly_machine_stats(read_deliveries(spark, source, MEASUREMENT_SCHEMA, bytes_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out_root}/updates", batch_id)
@@ -204,29 +203,39 @@ def latest_by_batch(updates: DataFrame, keys: list[str]) -> DataFrame:
     return updates.groupBy(*keys).agg(F.max_by(row, "batch").alias("__r")).select("__r.*")
 
 
-def hourly_stats_table(spark: SparkSession, out_root: str) -> DataFrame:
+def _newest_hours(spark: SparkSession, out_root: str) -> DataFrame:
     got = _batches(spark, f"{out_root}/updates", T.StructType(HOURLY_SCHEMA.fields[:]))
     if got is None:
         return spark.createDataFrame([], HOURLY_SCHEMA)
     return latest_by_batch(got, [MACHINE, "window_start"])
 
 
-def late_rows_seen(progress: list) -> int:
-    """Late rows left out, summed over the observed metrics of finished batches."""
-    total = 0
-    for p in progress:
-        metrics = (p.get("observedMetrics") or {}).get("late") if isinstance(p, dict) else None
-        if metrics is None and not isinstance(p, dict):
-            metrics = (p.observedMetrics or {}).get("late")
-        if metrics:
-            total += int(metrics["n_late"])
-    return total
+def hourly_stats_table(spark: SparkSession, out_root: str, loaded_from: datetime | None = None, loaded_until: datetime | None = None) -> DataFrame:
+    """The hours that can no longer change.
+
+    An hour is final once all deliveries loaded up to two days after its end
+    were streamed. ``loaded_until`` is the load time up to which deliveries
+    are complete; without it the input has ended and all hours are final.
+    With ``loaded_from``, the hours that were final by then are left out, so
+    calls with successive times publish every hour once.
+    """
+    final_at = F.col("window_start") + F.expr(f"make_dt_interval(0, 1, 0, {LATE_AFTER_SECONDS})")
+    hours = _newest_hours(spark, out_root).where(F.col(MACHINE).isNotNull() & (F.col("n_rows") > 0)).drop("n_late")
+    if loaded_until is not None:
+        hours = hours.where(final_at <= F.lit(loaded_until))
+    return hours if loaded_from is None else hours.where(final_at > F.lit(loaded_from))
+
+
+def late_rows_left_out(spark: SparkSession, out_root: str) -> DataFrame:
+    """One row, ``n_late``: how many streamed rows were loaded too late to count."""
+    return _newest_hours(spark, out_root).agg(F.coalesce(F.sum("n_late"), F.lit(0)).alias("n_late"))
 
 
 def stream_machine_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly per-machine statistics after streaming every delivery."""
+    """Hourly per-machine statistics after streaming every delivery; the count of late rows is written beside them."""
     root = work_root(spark, "machine-hourly-stats")
     _finish(run_machine_hourly_stats(spark, deliveries_of(folder, "qc_measurements"), f"{root}/out", f"{root}/progress"))
+    late_rows_left_out(spark, f"{root}/out").write.parquet(f"{root}/late-rows")
     return hourly_stats_table(spark, f"{root}/out")
 
 

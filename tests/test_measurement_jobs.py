@@ -71,6 +71,20 @@ def test_random_split_is_repeatable_and_near_weights(spark, odd_dir):
     assert abs(n_train - 0.6 * n) <= 4 * (0.24 * n) ** 0.5
 
 
+def test_random_split_does_not_depend_on_how_files_are_read(spark, mid_dir):
+    def sides(split_bytes: str) -> list:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        out = q.random_split(spark, mid_dir)
+        return out.rdd.getNumPartitions(), sorted((r.qtf_id, str(r.qtf_loaded_at), r.side) for r in out.collect())
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        whole, parts = sides("128m"), sides("64k")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert whole[0] < parts[0] and whole[1] == parts[1]
+
+
 def test_keyed_split_keeps_versions_together(spark, odd_dir):
     out = q.keyed_split_rows(spark, odd_dir)
     assert out.count() > 0
