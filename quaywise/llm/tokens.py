@@ -26,15 +26,16 @@ _PIECES = re.compile(r"\s*\S+|\s+")
 #: Python calls these white space, tokenizers don't; texts with them are encoded in one piece.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _ACCENTED = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-_PLAIN_WORD = re.compile(f"([ \n]?)([A-Za-z{_ACCENTED}]+)([.,]?)")
+_LETTERS = re.compile(f"[A-Za-z{_ACCENTED}]+")
+_PLAIN_WORD = re.compile(f"([ \n]?)([A-Za-z{_ACCENTED}]+)")
 
 
 class _Remembered(dict):
     """Ids by piece. ``prefix`` is the white space that stands before every piece here."""
 
-    def __init__(self, encode: Callable[[str], bytes], prefix: str, after_line: dict | None = None):
+    def __init__(self, encode: Callable[[str], bytes], prefix: str, marks: dict[str, bytes], after_line: dict | None = None):
         super().__init__()
-        self.encode, self.prefix, self.after_line, self.set_aside = encode, prefix, after_line, {}
+        self.encode, self.prefix, self.marks, self.after_line, self.set_aside = encode, prefix, marks, after_line, {}
 
     def __missing__(self, piece: str) -> bytes:
         if self.after_line is not None and "\n" in piece:
@@ -42,7 +43,9 @@ class _Remembered(dict):
             first, *lines = piece.split("\n")
             return self[first] + b"".join(self.after_line["\n" + line] for line in lines)
         ids = self.set_aside.get(piece)
-        if ids is None:
+        if ids is None and piece[-1:] in self.marks and _LETTERS.fullmatch(piece, 0, len(piece) - 1):
+            ids = self[piece[:-1]] + self.marks[piece[-1]]
+        elif ids is None:
             ids = self.encode(self.prefix + piece)
         if len(self) >= REMEMBERED_WORDS:
             self.set_aside = dict(self)
@@ -67,9 +70,9 @@ class WordEncoder:
         self.before = {space: self._words(f"{space}a") for space in ("", " ", "\n")}
         self.lowers = self._words("A")[0] == self._words("a")[0]
         self.accents = str.maketrans({c: self._words(c)[0] for c in _ACCENTED})
-        self.marks = {mark: self._ids(self._words(mark)) if mark else b"" for mark in ("", ".", ",")}
-        self.other = _Remembered(self._piece_ids, "")
-        self.after_space = _Remembered(self._piece_ids, " ", after_line=self.other)
+        self.marks = {mark: self._ids(self._words(mark)) for mark in (".", ",")}
+        self.other = _Remembered(self._piece_ids, "", self.marks)
+        self.after_space = _Remembered(self._piece_ids, " ", self.marks, after_line=self.other)
 
     def _words(self, text: str) -> list[str]:
         if self.tokenizer.normalizer is not None:
@@ -81,10 +84,10 @@ class WordEncoder:
 
     def _piece_ids(self, piece: str) -> bytes:
         if plain := _PLAIN_WORD.fullmatch(piece):
-            space, letters, mark = plain.groups()
+            space, letters = plain.groups()
             letters = (letters.lower() if self.lowers else letters).translate(self.accents)
             *apart, joined = self.before[space]
-            return self._ids([*apart, joined[:-1] + letters]) + self.marks[mark]
+            return self._ids([*apart, joined[:-1] + letters])
         return self._ids(self._words(piece))
 
     def encode(self, text: str) -> bytes:
