@@ -27,9 +27,9 @@ K = 20
 #: K-grams in a string; also the most strings that travel in one segment.
 WIDTH = LENGTH - K + 1
 #: Symbols in one transform, about. Segments with the same smallest hash are never parted.
-COLLECTION = 2_000_000
+COLLECTION = 1_000_000
 
-_GROUP, _FLUSH = 1 << 20, 1 << 24
+_GROUP, _FLUSH = 1 << 18, 1 << 23
 _SEGMENT = np.dtype([("doc", "<i8"), ("start", "<u4"), ("tag", "<u4"), ("strings", "u1")])
 
 
