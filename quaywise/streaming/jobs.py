@@ -33,7 +33,7 @@ from quaywise.plans.classify import score_cases_with
 from quaywise.plans.loading import ROW_KEY, latest_versions, rejection_reason, upsert_measurements
 from quaywise.plans.measurements import MACHINE, MACHINE_LABELS, labeled_rows, usable_timers
 from quaywise.plans.quality import LATE_AFTER_SECONDS, hourly_machine_stats
-from quaywise.session import checkpoint_dir
+from quaywise.session import shared_dir
 from quaywise.sources.snapshots import read_snapshot
 from quaywise.sources.tables import (
     MACHINE_LINK_SCHEMA,
@@ -51,9 +51,7 @@ def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's outputs and progress, under the session's shared folders.
 
     """
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    base = shared_dir(spark)
     return f"{base.rstrip('/')}/quaywise-streams/{name}-{uuid.uuid4().hex}"
 
 
