@@ -12,6 +12,7 @@ test side is scored by a projection and counted by another aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quaywise.functions.columns import TIMERS, unit_hash, usable
+from quaywise.functions.columns import TIMERS, all_usable, unit_hash, usable
 from quaywise.operators.rows import label_expression
 from quaywise.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes, fit_naive_bayes_folds
 from quaywise.operators.split import keyed_split, random_split
@@ -53,10 +54,19 @@ class ClassifierRun:
     excluded: DataFrame
 
 
-def prepare(df: DataFrame, mapping: dict, seed: int = SPLIT_SEED) -> DataFrame:
-    """Labelled rows with a ``valid`` flag and a keyed ``side``."""
-    rows = labeled_rows(df.select("qtf_id", MACHINE, *TIMERS), mapping)
-    return keyed_split(rows.withColumn("valid", usable_timers()), ["qtf_id"], (0.6, 0.4), seed)
+def prepare(
+    df: DataFrame,
+    mapping: dict,
+    seed: int = SPLIT_SEED,
+    key: str = MACHINE,
+    feature_cols: list[str] = TIMERS,
+    split_by: Sequence[str] = ("qtf_id",),
+    valid: Column | None = None,
+) -> DataFrame:
+    """Labelled rows with a ``valid`` flag (all features usable, unless given) and a keyed ``side``."""
+    rows = df.select(*dict.fromkeys([*split_by, key, *feature_cols])).where(F.col(key).isin(list(mapping)))
+    rows = rows.withColumns({"label": label_expression(key, mapping), "valid": all_usable(feature_cols) if valid is None else valid})
+    return keyed_split(rows, list(split_by), (0.6, 0.4), seed)
 
 
 def classify(
@@ -65,14 +75,21 @@ def classify(
     feature_cols: list[str] = TIMERS,
     smoothing: float = 1.0,
     seed: int = SPLIT_SEED,
+    key: str = MACHINE,
+    split_by: Sequence[str] = ("qtf_id",),
+    valid: Column | None = None,
 ) -> ClassifierRun:
-    """Fit on the valid training rows, score the valid test rows, count the hits."""
-    rows = prepare(df, mapping, seed)
-    valid = rows.where("valid")
-    model = fit_naive_bayes(valid.where(F.col("side") == "train"), "label", feature_cols, smoothing)
-    test = valid.where(F.col("side") == "test")
+    """Fit on the valid training rows, score the valid test rows, count the hits.
+
+    Works on any table: ``mapping`` gives a class number to values of ``key``, and rows that agree in ``split_by`` stay
+    on one side of the split.
+    """
+    rows = prepare(df, mapping, seed, key, feature_cols, split_by, valid)
+    valid_rows = rows.where("valid")
+    model = fit_naive_bayes(valid_rows.where(F.col("side") == "train"), "label", feature_cols, smoothing)
+    test = valid_rows.where(F.col("side") == "test")
     predictions = model.predict(test, feature_cols, score_prefix="score_")
-    summary = _summary(valid, model, feature_cols)
+    summary = _summary(valid_rows, model, feature_cols)
     excluded = rows.agg(F.count_if(~F.col("valid")).alias("n_excluded"))
     return ClassifierRun(model, predictions, summary, excluded)
 

@@ -77,9 +77,13 @@ WHERE qtf_qcno IS NOT NULL AND qtf_x1 >= 0 AND qtf_x2 >= 0 AND qtf_x3 >= 0 AND q
 
 
 def latest_versions(df: DataFrame) -> DataFrame:
-    """One row per ``qtf_id``: the one with the greatest ``qtf_loaded_at``."""
-    row = F.struct(*[F.col(c) for c in ALL_COLUMNS])
-    return df.groupBy("qtf_id").agg(F.max_by(row, "qtf_loaded_at").alias("__row")).select("__row.*")
+    """One row per ``qtf_id``: the one with the greatest ``qtf_loaded_at``.
+
+    Among rows loaded at the same time, the greatest by its other columns counts, so running a task again never
+    changes the choice.
+    """
+    row = F.struct("qtf_loaded_at", *[c for c in ALL_COLUMNS if c not in ("qtf_id", "qtf_loaded_at")])
+    return df.groupBy("qtf_id").agg(F.max(row).alias("__row")).select("qtf_id", "__row.*").select(*ALL_COLUMNS)
 
 
 def upsert_measurements(spark: SparkSession, deliveries: DataFrame, table_root: str) -> DataFrame:
@@ -107,8 +111,9 @@ def measurement_upsert(spark: SparkSession, folder: str, table_root: str | None
     return latest_versions(delivered)
 
 
-MEASUREMENT_UPSERT_SQL = """
+MEASUREMENT_UPSERT_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY qtf_id ORDER BY qtf_loaded_at DESC) AS rn FROM qc_measurements)
+  SELECT *, row_number() OVER (PARTITION BY qtf_id ORDER BY qtf_loaded_at DESC NULLS LAST,
+    {", ".join(f"{c} DESC NULLS LAST" for c in ALL_COLUMNS if c not in ("qtf_id", "qtf_loaded_at"))}) AS rn FROM qc_measurements)
 WHERE rn = 1
 """

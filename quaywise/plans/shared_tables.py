@@ -15,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywise.functions.columns import unit_hash, usable
-from quaywise.operators.naive_bayes import fit_naive_bayes, fit_naive_bayes_long, predict_long
-from quaywise.operators.split import keyed_split
-from quaywise.plans.classify import split_unit_sql
+from quaywise.functions.columns import unit_hash
+from quaywise.operators.naive_bayes import fit_naive_bayes_long, predict_long
+from quaywise.plans.classify import classify, split_unit_sql
 from quaywise.session import materialize, release
 from quaywise.sources.tables import read_table
 
@@ -30,24 +29,8 @@ VOCABULARY_SIZE = 200
 
 def lineitem_nb_accuracy(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Held-out accuracy of telling return flag A from N by four numeric columns."""
-    items = read_table(spark, folder, "lineitem").select("l_returnflag", *ITEM_KEY, *ITEM_FEATURES)
-    items = items.where(F.col("l_returnflag").isin(list(FLAG_LABELS)))
-    label = F.when(F.col("l_returnflag") == "A", F.lit(0.0)).otherwise(F.lit(1.0))
-    ok = None
-    for c in ITEM_FEATURES:
-        ok = usable(c) if ok is None else ok & usable(c)
-    rows = keyed_split(items.withColumn("label", label).where(ok), ITEM_KEY, (0.6, 0.4), seed)
-    model = fit_naive_bayes(rows.where(F.col("side") == "train"), "label", ITEM_FEATURES, 1.0)
-    pred = model.prediction([F.col(c) for c in ITEM_FEATURES])
-    is_test = F.col("side") == "test"
-    n_test = F.count_if(is_test)
-    n_correct = F.count_if(is_test & (pred == F.col("label")))
-    return rows.agg(
-        F.count_if(~is_test).alias("n_train"),
-        n_test.alias("n_test"),
-        n_correct.alias("n_correct"),
-        F.try_divide(n_correct.cast("double"), n_test.cast("double")).alias("accuracy"),
-    )
+    items = read_table(spark, folder, "lineitem")
+    return classify(items, FLAG_LABELS, ITEM_FEATURES, seed=seed, key="l_returnflag", split_by=ITEM_KEY).summary
 
 
 _ITEM_SPLIT = (

@@ -65,7 +65,7 @@ def read_deliveries(spark: SparkSession, path: str, schema: T.StructType, bytes_
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
-def _batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema.add("batch", T.LongType()))
@@ -77,11 +77,11 @@ def _batches(spark: SparkSession, root: str, schema: T.StructType | None = None)
         raise
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
 
-def _finish(query: StreamingQuery) -> list:
+def finish(query: StreamingQuery) -> list:
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -109,7 +109,7 @@ def run_measurement_upsert(
 def stream_measurement_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current measurement table after streaming every delivery through the merge."""
     root = work_root(spark, "measurement-upsert")
-    _finish(run_measurement_upsert(spark, deliveries_of(folder, "qc_measurements"), f"{root}/table", f"{root}/progress"))
+    finish(run_measurement_upsert(spark, deliveries_of(folder, "qc_measurements"), f"{root}/table", f"{root}/progress"))
     return read_snapshot(spark, f"{root}/table", MEASUREMENT_SCHEMA)
 
 
@@ -128,8 +128,8 @@ def run_measurement_quarantine(
     """
     def split(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.withColumn("reason", rejection_reason()).persist()
-        _write_batch(flagged.where(F.col("reason").isNull()).drop("reason"), f"{out_root}/clean", batch_id)
-        _write_batch(flagged.where(F.col("reason").isNotNull()), f"{out_root}/quarantine", batch_id)
+        write_batch(flagged.where(F.col("reason").isNull()).drop("reason"), f"{out_root}/clean", batch_id)
+        write_batch(flagged.where(F.col("reason").isNotNull()), f"{out_root}/quarantine", batch_id)
         flagged.unpersist()
 
     stream = read_deliveries(spark, source, MEASUREMENT_SCHEMA).dropDuplicates(ROW_KEY)
@@ -139,21 +139,21 @@ def run_measurement_quarantine(
 
 
 def clean_table(spark: SparkSession, out_root: str) -> DataFrame:
-    got = _batches(spark, f"{out_root}/clean", T.StructType(MEASUREMENT_SCHEMA.fields[:]))
+    got = read_batches(spark, f"{out_root}/clean", T.StructType(MEASUREMENT_SCHEMA.fields[:]))
     if got is None:
         return spark.createDataFrame([], MEASUREMENT_SCHEMA)
     return got.drop("batch")
 
 
 def quarantine_table(spark: SparkSession, out_root: str) -> DataFrame | None:
-    got = _batches(spark, f"{out_root}/quarantine")
+    got = read_batches(spark, f"{out_root}/quarantine")
     return None if got is None else got.drop("batch")
 
 
 def stream_measurement_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table after streaming every delivery through validation."""
     root = work_root(spark, "measurement-quarantine")
-    _finish(run_measurement_quarantine(spark, deliveries_of(folder, "qc_measurements"), f"{root}/out", f"{root}/progress"))
+    finish(run_measurement_quarantine(spark, deliveries_of(folder, "qc_measurements"), f"{root}/out", f"{root}/progress"))
     return clean_table(spark, f"{root}/out")
 
 
@@ -187,7 +187,7 @@ def run_machine_hourly_stats(
     stats = hourly_machine_stats(read_deliveries(spark, source, MEASUREMENT_SCHEMA, bytes_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out_root}/updates", batch_id)
+        write_batch(batch, f"{out_root}/updates", batch_id)
 
     writer = stats.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", progress)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -202,7 +202,7 @@ def latest_by_batch(updates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _newest_hours(spark: SparkSession, out_root: str) -> DataFrame:
-    got = _batches(spark, f"{out_root}/updates", T.StructType(HOURLY_SCHEMA.fields[:]))
+    got = read_batches(spark, f"{out_root}/updates", T.StructType(HOURLY_SCHEMA.fields[:]))
     if got is None:
         return spark.createDataFrame([], HOURLY_SCHEMA)
     return latest_by_batch(got, [MACHINE, "window_start"])
@@ -232,7 +232,7 @@ def late_rows_left_out(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_machine_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly per-machine statistics after streaming every delivery; the count of late rows is written beside them."""
     root = work_root(spark, "machine-hourly-stats")
-    _finish(run_machine_hourly_stats(spark, deliveries_of(folder, "qc_measurements"), f"{root}/out", f"{root}/progress"))
+    finish(run_machine_hourly_stats(spark, deliveries_of(folder, "qc_measurements"), f"{root}/out", f"{root}/progress"))
     late_rows_left_out(spark, f"{root}/out").write.parquet(f"{root}/late-rows")
     return hourly_stats_table(spark, f"{root}/out")
 
@@ -259,7 +259,7 @@ def stream_case_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every case scored by the stream."""
     model = fit_case_model(spark, read_table(spark, folder, "qc_measurements"))
     root = work_root(spark, "case-scoring")
-    _finish(run_case_scoring(spark, model, deliveries_of(folder, "score_cases"), f"{root}/out", f"{root}/progress"))
+    finish(run_case_scoring(spark, model, deliveries_of(folder, "score_cases"), f"{root}/out", f"{root}/progress"))
     return spark.read.parquet(f"{root}/out")
 
 
@@ -276,7 +276,7 @@ def run_link_in_degrees(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out_root}/updates", batch_id)
+        write_batch(batch, f"{out_root}/updates", batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", progress)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -287,7 +287,7 @@ IN_DEGREE_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructFi
 
 
 def in_degree_table(spark: SparkSession, out_root: str) -> DataFrame:
-    got = _batches(spark, f"{out_root}/updates", T.StructType(IN_DEGREE_SCHEMA.fields[:]))
+    got = read_batches(spark, f"{out_root}/updates", T.StructType(IN_DEGREE_SCHEMA.fields[:]))
     if got is None:
         return spark.createDataFrame([], IN_DEGREE_SCHEMA)
     return latest_by_batch(got, ["id"])
@@ -296,5 +296,5 @@ def in_degree_table(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_link_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming relations per machine after streaming every relation record."""
     root = work_root(spark, "link-in-degrees")
-    _finish(run_link_in_degrees(spark, deliveries_of(folder, "machine_links"), f"{root}/out", f"{root}/progress"))
+    finish(run_link_in_degrees(spark, deliveries_of(folder, "machine_links"), f"{root}/out", f"{root}/progress"))
     return in_degree_table(spark, f"{root}/out")
