@@ -11,7 +11,7 @@ from quaywise.llm.packing import Limits, pack
 from quaywise.llm.passages import common_passages
 from quaywise.llm.repeats import without_repeats
 from quaywise.llm.simhash import near_duplicates
-from quaywise.llm.storage import new_folder
+from quaywise.sources.stored import new_folder
 from quaywise.llm.token_files import read_token_files, write_token_files
 from quaywise.llm.tokens import with_token_ids
 from quaywise.llm.toxicity import fit_toxicity, with_toxicity
