@@ -14,7 +14,7 @@ PageRank (fixed iterations, as in GraphX's static PageRank)::
 Parallel edges and self-loops each count. Sinks leak rank during the loop and
 the final rescale restores the total to ``N``.
 
-Plan. Edge weights ``multiplicity / outdeg(src)`` are computed once, and the
+Plan. Parallel edges collapse first. Edge weights ``multiplicity / outdeg(src)`` are computed once, and the
 weighted edges are written once as a table bucketed by ``src``
 (:class:`~quaywise.session.KeyedStore`) in the checkpoint folder. Each step then
 
@@ -29,8 +29,8 @@ weighted edges are written once as a table bucketed by ``src``
    value.
 
 Sources with a very large out-degree would put all their edges in one task
-of step 1. Their edges are therefore spread evenly and meet a broadcast of
-just those sources' ranks; the number of such sources is bounded by
+of step 1. Their edges are therefore kept apart, spread evenly, and meet a
+broadcast of just those sources' ranks; the number of such sources is bounded by
 ``edges / threshold``, so that broadcast has a proven size bound.
 """
 
@@ -42,7 +42,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywise.session import KeyedStore, materialize, release
+from quaywise.session import KeyedStore, materialize, partition_count, release
+from quaywise.sources.stored import stored
 
 # At most this many high-out-degree sources are ranked through a broadcast.
 MAX_BROADCAST_SOURCES = 100_000
@@ -113,18 +114,23 @@ class Graph:
 
     def usable_edges(self) -> DataFrame:
         """Edges whose both ends are vertex ids (self-loops and parallel edges kept)."""
-        return self.edges.join(self._ids("__s"), F.col("src") == F.col("__s"), "left_semi").join(
-            self._ids("__d"), F.col("dst") == F.col("__d"), "left_semi"
-        )
+        return self._known_ends(self.edges)
 
-    def dropped_edges(self) -> DataFrame:
-        """One row: edges left out for a null endpoint and for an unknown endpoint."""
-        s = self.edge_status()
-        return s.agg(
-            F.count_if(F.col("status") == "null_endpoint").alias("n_null_endpoint"),
-            F.count_if(F.col("status") == "unknown_endpoint").alias("n_unknown_endpoint"),
+    def _known_ends(self, edges: DataFrame) -> DataFrame:
+        # The ends with the hottest keys go first: Spark can split them, as the next join moves the rows anyway.
+        return edges.join(self._ids("__d"), F.col("dst") == F.col("__d"), "left_semi").join(
+            self._ids("__s"), F.col("src") == F.col("__s"), "left_semi"
         )
 
+    def edge_counts(self, predicate: str | Column | None = None) -> DataFrame:
+        """One row: edges left out for a null and for an unknown endpoint and, given a predicate, usable edges that match it."""
+        status = self.edge_status()
+        counts = [F.count_if(F.col("status") == name).alias(f"n_{name}") for name in ("null_endpoint", "unknown_endpoint")]
+        if predicate is not None:
+            matches = (F.col("status") == "ok") & F.coalesce(_pred(predicate), F.lit(False))
+            counts.insert(0, F.count_if(matches).alias("n_matching_edges"))
+        return status.agg(*counts)
+
     # ---------------------------------------------------------------- queries
     def edges_where(self, predicate: str | Column) -> DataFrame:
         return self.edges.where(_pred(predicate))
@@ -207,34 +213,31 @@ class Graph:
             release(per_id)
             return ids.withColumn("pagerank", F.lit(None).cast("double"))
 
-        edges = self.usable_edges().select("src", "dst")
-        pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("__m"))
+        # Parallel edges collapse before their ends are checked, so even a very popular vertex has one row per source.
+        pairs = self.edges.where("src is not null and dst is not null").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("__m"))
+        pairs = stored(Graph(ids, self.edges)._known_ends(pairs), "edges")
         # Parallel edges count in a source's weights, but it has one stored row for each destination.
-        sources = pairs.groupBy("src").agg(F.sum("__m").alias("__all"), F.count(F.lit(1)).alias("__out"))
-        weighted = pairs.join(sources, "src").select("src", "dst", (F.col("__m") / F.col("__all")).alias("w"), "__out")
-        store = KeyedStore(weighted, "src", cache=True)
+        sources = stored(pairs.groupBy("src").agg(F.sum("__m").alias("__all"), F.count(F.lit(1)).alias("__out")), "sources")
+        stats = sources.agg(F.coalesce(F.sum("__out"), F.lit(0)).alias("e"), F.coalesce(F.max("__out"), F.lit(0)).alias("top")).first()
+        threshold = hot_out_degree or max(MIN_HOT_OUT_DEGREE, math.ceil(stats["e"] / MAX_BROADCAST_SOURCES))
+        weight = (F.col("__m") / F.col("__all")).alias("w")
+        hot = hot_ids = None
+        if stats["top"] > threshold:
+            # At most edges / threshold <= MAX_BROADCAST_SOURCES sources qualify. Their edges are never brought together.
+            few = sources.where(F.col("__out") > threshold)
+            hot_ids = few.select("src")
+            hot = pairs.join(F.broadcast(few), "src").select("src", "dst", weight)
+            hot = materialize(hot.repartition(partition_count(self.vertices.sparkSession)))
+            pairs = pairs.join(F.broadcast(hot_ids), "src", "left_anti")
+        store = KeyedStore(pairs.join(sources, "src").select("src", "dst", weight), "src", cache=True)
         try:
-            return self._rank_loop(store, ids, n_vertices, a, max_iter, checkpoint_every, hot_out_degree)
+            return self._rank_loop(store.df, hot, hot_ids, ids, n_vertices, a, max_iter, checkpoint_every)
         finally:
             store.close()
+            release(hot)
             release(per_id)
 
-    def _rank_loop(self, store, ids, n_vertices, a, max_iter, checkpoint_every, hot_out_degree) -> DataFrame:
-        stored = store.df
-        stats = stored.agg(
-            F.count(F.lit(1)).alias("e"), F.coalesce(F.max("__out"), F.lit(0)).alias("top")
-        ).collect()[0]
-        threshold = hot_out_degree or max(MIN_HOT_OUT_DEGREE, math.ceil(stats["e"] / MAX_BROADCAST_SOURCES))
-        hot = hot_ids = None
-        if stats["top"] > threshold:
-            # At most edges / threshold <= MAX_BROADCAST_SOURCES sources qualify.
-            hot = materialize(
-                stored.where(F.col("__out") > threshold).select("src", "dst", "w").repartition(store.buckets)
-            )
-            hot_ids = materialize(hot.select("src").distinct())
-        # A filter on the stored rows keeps their bucketing by src.
-        normal = stored.where(F.col("__out") <= threshold).select("src", "dst", "w")
-
+    def _rank_loop(self, normal, hot, hot_ids, ids, n_vertices, a, max_iter, checkpoint_every) -> DataFrame:
         # Ranks are kept keyed by the name of the join key, so a step needs no renaming.
         zeros = ids.select(F.col("id").alias("src"), F.lit(0.0).alias("c"))
         ranks = ids.select(F.col("id").alias("src"), F.lit(1.0).alias("r"))
@@ -270,8 +273,6 @@ class Graph:
             cut.close()
 
         total = ranks.agg(F.sum("r")).collect()[0][0]
-        release(hot)
-        release(hot_ids)
         return ranks.select(
             F.col("src").alias("id"), (F.col("r") * F.lit(float(n_vertices)) / F.lit(total)).alias("pagerank")
         )

@@ -33,7 +33,8 @@ from quaywise.plans.measurements import (
     measurements,
     usable_timers,
 )
-from quaywise.session import materialize, release
+from quaywise.session import materialize, release, report
+from quaywise.sources.stored import new_folder
 from quaywise.sources.tables import read_table, register_tables, scan
 
 SPLIT_SEED = 42
@@ -108,22 +109,20 @@ def _summary(valid: DataFrame, model: NaiveBayesModel, feature_cols: list[str])
     )
 
 
-def nb_machine_accuracy(
-    spark: SparkSession, folder: str, result_path: str | None = None, parameters_path: str | None = None
-) -> DataFrame:
+def nb_machine_accuracy(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Held-out accuracy of telling W101's cycles from W102's.
 
-    The measurement table is read by its catalog name. With ``result_path``
-    the one-row result is written there as a Parquet table, and with
-    ``parameters_path`` the model parameters too.
+    The measurement table is read by its catalog name. The model's parameters and the one-row result are written to new
+    tables ``parameters`` and ``result`` under ``root``; without it they last as long as the application. The number of
+    labelled rows left out for unusable timers is logged.
     """
     (name,) = register_tables(spark, folder, [MEASUREMENTS], global_views=True)
     run = classify(scan(spark, name), MACHINE_LABELS)
-    if parameters_path:
-        run.model.parameters(spark).write.mode("overwrite").parquet(parameters_path)
-    if result_path:
-        run.summary.write.mode("overwrite").parquet(result_path)
-    return run.summary
+    root = root or new_folder(spark, "machine-accuracy")
+    run.model.parameters(spark).write.parquet(f"{root}/parameters")
+    run.summary.write.parquet(f"{root}/result")
+    report("machine accuracy", run.excluded)
+    return spark.read.parquet(f"{root}/result")
 
 
 def split_unit_sql(key: str) -> str:

@@ -25,6 +25,8 @@ from quaywise.functions.columns import TIMERS
 from quaywise.operators.graph import Graph
 from quaywise.operators.rows import limit_per_key, top_k
 from quaywise.plans.measurements import MACHINE, measurements
+from quaywise.session import report
+from quaywise.sources.stored import stored
 from quaywise.sources.tables import read_table
 
 RESET_PROBABILITY = 0.01
@@ -215,22 +217,26 @@ def graph_report(vertices: DataFrame, edges: DataFrame, count_predicate: str | N
     ``counts`` has one row: usable edges matching ``count_predicate`` (when
     given) and edges dropped for a null or an unknown endpoint.
     """
+    # Ranking and counting read the vertices several times; they are computed once.
+    vertices = stored(vertices, "vertices")
     g = Graph(vertices, edges)
     ranks = g.pagerank(RESET_PROBABILITY, STEPS)
-    degrees = g.usable_in_degrees()
-    table = vertices.join(degrees, "id", "left").join(ranks, "id", "left")
-    dropped = g.dropped_edges()
-    if count_predicate:
-        kept = g.count_edges(count_predicate, usable_only=True).withColumnRenamed("n_edges", "n_matching_edges")
-        counts = kept.join(dropped, how="inner")
-    else:
-        counts = dropped
-    return GraphReport(table, counts)
+    table = vertices.join(g.usable_in_degrees(), "id", "left").join(ranks, "id", "left")
+    return GraphReport(table, g.edge_counts(count_predicate))
+
+
+def logged(name: str, result: GraphReport) -> DataFrame:
+    """The report's table, after its side counts were logged."""
+    report(name, result.counts)
+    return result.table
 
 
 def machine_graph_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each machine seen in the measurements: cycles, mean timers, in-degree and PageRank."""
-    return machine_graph_report_run(spark, folder).table
+    """Each machine seen in the measurements: cycles, mean timers, in-degree and PageRank.
+
+    The number of relations of kind 'same', and of relations left out, is logged.
+    """
+    return logged("machine graph", machine_graph_report_run(spark, folder))
 
 
 def machine_graph_report_run(spark: SparkSession, folder: str) -> GraphReport:
@@ -267,8 +273,11 @@ FROM relations r LEFT JOIN people s ON r.src = s.id LEFT JOIN people d ON r.dst
 
 
 def people_graph_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each person's in-degree and PageRank over the usable relations."""
-    return people_graph_report_run(spark, folder).table
+    """Each person's in-degree and PageRank over the usable relations.
+
+    The number of follow relations, and of relations left out, is logged.
+    """
+    return logged("person graph", people_graph_report_run(spark, folder))
 
 
 def people_graph_report_run(spark: SparkSession, folder: str) -> GraphReport:
@@ -344,6 +353,7 @@ def machine_graph_sampled_vertices(spark: SparkSession, folder: str, per_machine
     sample = limit_per_key(rows, MACHINE, per_machine, [F.col("qtf_id").asc()]).select(
         F.col(MACHINE).alias("id"), *TIMERS
     )
+    sample = stored(sample, "sample")
     ids = sample.select("id").distinct()
     g = Graph(ids, read_table(spark, folder, "machine_links"))
     ranks = g.pagerank(RESET_PROBABILITY, STEPS)
@@ -370,9 +380,9 @@ def people_graph_top_ranked(spark: SparkSession, folder: str, k: int = 10) -> Da
     kind = F.lower(F.trim(F.col("relationship")))
     counts = [F.count_if(kind == name).alias(f"n_{name}") for name in PERSON_RELATION_KINDS]
     other = F.count_if(kind.isNull() | ~kind.isin(*PERSON_RELATION_KINDS)).alias("n_other")
+    into_top = g.edges.join(F.broadcast(top.select(F.col("id").alias("dst"))), "dst", "left_semi")
     received = (
-        g.usable_edges()
-        .join(F.broadcast(top.select(F.col("id").alias("dst"))), "dst", "left_semi")
+        into_top.join(people.select(F.col("id").alias("src")), "src", "left_semi")
         .groupBy(F.col("dst").alias("id"))
         .agg(F.count(F.lit(1)).alias("in_degree"), *counts, other)
     )

@@ -17,13 +17,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quaywise.functions.columns import TIMERS
 from quaywise.plans.measurements import ALL_COLUMNS, MACHINE
-from quaywise.sources.snapshots import commit_snapshot, read_snapshot
+from quaywise.sources.snapshots import commit_part, part_count, read_parts
+from quaywise.sources.stored import new_folder
 from quaywise.sources.tables import MEASUREMENT_SCHEMA, read_declared, table_path
 
 ROW_KEY = ["qtf_id", "qtf_loaded_at"]
+#: Parts of the current table that readers merge, at most.
+PARTS = 16
 
 
 def rejection_reason() -> Column:
@@ -56,17 +60,24 @@ def rejected_rows(df: DataFrame) -> DataFrame:
 def load_measurements(
     spark: SparkSession, source_path: str, clean_path: str, quarantine_path: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Validate a delivery and write the clean and quarantine tables; returns both as read back."""
+    """Validate a delivery and write the clean and quarantine tables; returns both as read back.
+
+    Each load replaces what readers see of both tables, so running it again changes nothing.
+    """
     delivered = read_declared(spark, source_path, MEASUREMENT_SCHEMA)
-    clean_rows(delivered).write.mode("overwrite").parquet(clean_path)
-    rejected_rows(delivered).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    commit_part(spark, clean_path, clean_rows(delivered), whole=True)
+    commit_part(spark, quarantine_path, rejected_rows(delivered), whole=True)
+    reasons = T.StructType([*MEASUREMENT_SCHEMA.fields, T.StructField("reason", T.StringType())])
+    return read_parts(spark, clean_path, MEASUREMENT_SCHEMA), read_parts(spark, quarantine_path, reasons)
 
 
-def measurement_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean measurement table a load of the delivered rows produces."""
-    delivered = read_declared(spark, table_path(folder, "qc_measurements"), MEASUREMENT_SCHEMA)
-    return clean_rows(delivered)
+def measurement_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the delivered rows into the tables ``clean`` and ``quarantine`` under ``root``; returns the clean one.
+
+    Without ``root``, the tables last as long as the application.
+    """
+    root = root or new_folder(spark, "measurement-load")
+    return load_measurements(spark, table_path(folder, "qc_measurements"), f"{root}/clean", f"{root}/quarantine")[0]
 
 
 MEASUREMENT_LOAD_SQL = """
@@ -86,29 +97,31 @@ def latest_versions(df: DataFrame) -> DataFrame:
     return df.groupBy("qtf_id").agg(F.max(row).alias("__row")).select("qtf_id", "__row.*").select(*ALL_COLUMNS)
 
 
+def current_measurements(spark: SparkSession, table_root: str) -> DataFrame:
+    """The table at ``table_root``: the latest version of every cycle merged into it."""
+    parts = read_parts(spark, table_root, MEASUREMENT_SCHEMA)
+    return spark.createDataFrame([], MEASUREMENT_SCHEMA) if parts is None else latest_versions(parts)
+
+
 def upsert_measurements(spark: SparkSession, deliveries: DataFrame, table_root: str) -> DataFrame:
-    """Merge ``deliveries`` into the current table at ``table_root`` and commit a new snapshot.
+    """Merge ``deliveries`` into the current table at ``table_root``.
 
-    A stored row is replaced only by a later ``qtf_loaded_at``; merging the
-    same deliveries again leaves the contents unchanged.
+    Only the deliveries' own latest versions are written. Readers keep the latest version of each cycle, so neither an
+    older version nor the same deliveries again change the table. Every ``PARTS`` merges the table is written as a whole.
     """
-    rows = deliveries.select(*ALL_COLUMNS)
-    current = read_snapshot(spark, table_root, MEASUREMENT_SCHEMA)
-    merged = latest_versions(rows if current is None else current.unionByName(rows))
-    commit_snapshot(spark, table_root, merged)
-    return read_snapshot(spark, table_root, MEASUREMENT_SCHEMA)
+    commit_part(spark, table_root, latest_versions(deliveries.select(*ALL_COLUMNS)))
+    if part_count(spark, table_root) > PARTS:
+        commit_part(spark, table_root, current_measurements(spark, table_root), whole=True)
+    return current_measurements(spark, table_root)
 
 
 def measurement_upsert(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """The current measurement table after merging every delivered row.
+    """The current measurement table after merging every delivered row into it.
 
-    With ``table_root`` the merge goes into that table; otherwise the result
-    of merging into an empty table is returned without writing.
+    Without ``table_root``, a new table is made that lasts as long as the application.
     """
     delivered = read_declared(spark, table_path(folder, "qc_measurements"), MEASUREMENT_SCHEMA)
-    if table_root:
-        return upsert_measurements(spark, delivered, table_root)
-    return latest_versions(delivered)
+    return upsert_measurements(spark, delivered, table_root or new_folder(spark, "measurements"))
 
 
 MEASUREMENT_UPSERT_SQL = f"""

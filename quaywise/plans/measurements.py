@@ -21,6 +21,7 @@ from quaywise.operators.rows import (
     union_all as union_all_op,
     with_positions,
 )
+from quaywise.session import report
 from quaywise.sources.tables import query, read_table, register_tables, scan
 
 MEASUREMENTS = "qc_measurements"
@@ -195,8 +196,9 @@ def labeled_rows(df: DataFrame, mapping: dict | None = None) -> DataFrame:
 def labeled_points(spark: SparkSession, folder: str) -> DataFrame:
     """W101/W102 rows as (label, four-timer feature array); rows with a null or NaN timer left out.
 
-    :func:`labeled_points_excluded` counts the rows left out.
+    The number of rows left out is logged.
     """
+    report("labelled points", labeled_points_excluded(spark, folder))
     rows = labeled_rows(measurements(spark, folder).select("qtf_id", MACHINE, *TIMERS))
     present = None
     for c in TIMERS:

@@ -10,7 +10,7 @@ lost block is recomputed rather than lost.
 
 from __future__ import annotations
 
-import tempfile
+import logging
 import uuid
 
 from pyspark import StorageLevel
@@ -36,15 +36,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The checkpoint folder for outputs that need one; a local session without one gets a temporary folder."""
-    found = checkpoint_dir(spark)
-    if found is None:
-        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quaywise-"))
-        found = spark.sparkContext.getCheckpointDir()
-    return found
+def report(job: str, counts: DataFrame) -> None:
+    """Log a job's side counts, such as rows that it left out; ``counts`` has one row."""
+    logging.getLogger("quaywise").info("%s: %s", job, ", ".join(f"{k} = {v}" for k, v in counts.first().asDict().items()))
 
 
 def materialize(df: DataFrame, cut: bool = False) -> DataFrame:

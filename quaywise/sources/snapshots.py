@@ -1,55 +1,52 @@
-"""Tables kept as numbered snapshots under one folder, with a commit log.
+"""Tables that grow by appended parts, with a commit log.
 
-A table folder holds complete snapshots ``v=00000001``, ``v=00000002``, ... and a
-small log ``_log`` with one row per committed snapshot. A snapshot counts
-only once its log row exists, so a job stopped while writing leaves the
-table as it was, and rerunning it rewrites the same snapshot number. Readers
-always see the latest committed snapshot.
-
-The log is itself a Parquet table read by Spark, so nothing but Spark's own
-reader and writer touches the storage.
+Each merge adds one part with the changed rows only; readers take the newest version of every row over all parts. From
+time to time a part holds the whole table, and the parts before it are no longer read. A part counts once its log row
+exists, so a job stopped while writing leaves the table as it was. Nothing is ever overwritten or deleted, so readers
+that started earlier are safe; parts that are no longer read can be removed by whoever owns the folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
-
-
-def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_log"
+_LOG_SCHEMA = "version long, part string, whole boolean"
 
 
-def snapshot_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:08d}"
-
-
-def latest_version(spark: SparkSession, root: str) -> int:
-    """The newest committed snapshot number, 0 for a table without any."""
+def _parts(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Version and name of the parts that make up the table, oldest first: the last whole one and those after it."""
+    log = spark.read.schema(_LOG_SCHEMA).parquet
     try:
-        row = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(root)).agg({"version": "max"}).collect()[0]
+        rows = log(f"{root.rstrip('/')}/_log")
     except AnalysisException as problem:
-        # Any other fault must not make a table look empty: the next merge would overwrite it.
+        # Any other fault must not make a table look empty.
         if problem.getCondition() != "PATH_NOT_FOUND":
             raise
-        return 0
-    return int(row[0] or 0)
+        return []
+    last_whole = F.max(F.when(F.col("whole"), F.col("version"))).over(Window.partitionBy())
+    kept = rows.withColumn("since", last_whole).where("version >= since").orderBy("version")
+    return [(r.version, r.part) for r in kept.collect()]
+
+
+def part_count(spark: SparkSession, root: str) -> int:
+    """How many parts a reader has to merge; 0 for a table without any."""
+    return len(_parts(spark, root))
 
 
-def read_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """The latest committed snapshot, or None when the table has none yet."""
-    version = latest_version(spark, root)
-    if version == 0:
-        return None
-    return spark.read.schema(schema).parquet(snapshot_path(root, version))
+def read_parts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """All rows of the parts that make up the table, or None when it has none yet."""
+    paths = [f"{root.rstrip('/')}/{part}" for _, part in _parts(spark, root)]
+    return spark.read.schema(schema).parquet(*paths) if paths else None
 
 
-def commit_snapshot(spark: SparkSession, root: str, df: DataFrame) -> int:
-    """Write ``df`` as the next snapshot and record it; returns its number."""
-    version = latest_version(spark, root) + 1
-    df.write.mode("overwrite").parquet(snapshot_path(root, version))
-    spark.createDataFrame([(version,)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
-    return version
+def commit_part(spark: SparkSession, root: str, df: DataFrame, whole: bool = False) -> None:
+    """Write ``df`` as the table's next part and record it. The first part is always a whole one."""
+    before, name = _parts(spark, root), f"part-{uuid.uuid4().hex}"
+    df.write.parquet(f"{root.rstrip('/')}/{name}")
+    row = (before[-1][0] + 1 if before else 1, name, whole or not before)
+    spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_log")

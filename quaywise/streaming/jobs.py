@@ -6,20 +6,20 @@ results so that a restart after a stop neither loses nor doubles rows:
 
 * per-batch outputs go to ``batch=<id>`` folders written in overwrite mode,
   so a batch replayed after a failure replaces its own earlier attempt;
-* the current measurement table is a snapshot table (see
-  :mod:`quaywise.sources.snapshots`) merged by latest-version-wins, which is
-  idempotent;
+* each batch adds its latest versions to the current measurement table (see
+  :mod:`quaywise.sources.snapshots`), whose readers take the latest of all,
+  so a batch added twice changes nothing;
 * stateless scoring uses Spark's file sink, which commits each batch once.
 
 ``run_*`` functions start a query on caller-given folders and return the
 :class:`~pyspark.sql.streaming.StreamingQuery`; ``*_table`` functions read the
 result. The ``stream_*`` jobs run a query over a bounded folder to the end
-(``availableNow``) and return its final result.
+(``availableNow``) and return its final result. Given the ``root`` of an earlier
+run, they go on from where it stopped.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 from quaywise.functions.columns import TIMERS
 from quaywise.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from quaywise.plans.classify import score_cases_with
-from quaywise.plans.loading import ROW_KEY, latest_versions, rejection_reason, upsert_measurements
+from quaywise.plans.loading import ROW_KEY, current_measurements, rejection_reason, upsert_measurements
 from quaywise.plans.measurements import MACHINE, MACHINE_LABELS, labeled_rows, usable_timers
 from quaywise.plans.quality import LATE_AFTER_SECONDS, hourly_machine_stats
-from quaywise.session import shared_dir
-from quaywise.sources.snapshots import read_snapshot
+from quaywise.session import report
+from quaywise.sources.stored import new_folder
 from quaywise.sources.tables import (
     MACHINE_LINK_SCHEMA,
     MEASUREMENT_SCHEMA,
@@ -48,11 +48,8 @@ BYTES_PER_BATCH = 4 << 30
 
 
 def work_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's outputs and progress, under the session's shared folders.
-
-    """
-    base = shared_dir(spark)
-    return f"{base.rstrip('/')}/quaywise-streams/{name}-{uuid.uuid4().hex}"
+    """A new folder for a job's outputs and progress in the session's shared folder; it lasts as long as the application."""
+    return new_folder(spark, name)
 
 
 def deliveries_of(folder: str, name: str) -> str:
@@ -94,11 +91,10 @@ def run_measurement_upsert(
 ) -> StreamingQuery:
     """Merge each micro-batch of deliveries into the current table at ``table_root``.
 
-    Within a batch only the latest version per cycle takes part; the merge
-    keeps a stored row unless a strictly later load replaces it.
+    A batch writes only its own latest versions.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_measurements(spark, latest_versions(batch), table_root)
+        upsert_measurements(spark, batch, table_root)
 
     stream = read_deliveries(spark, source, MEASUREMENT_SCHEMA)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", progress)
@@ -106,11 +102,11 @@ def run_measurement_upsert(
     return writer.start()
 
 
-def stream_measurement_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_measurement_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The current measurement table after streaming every delivery through the merge."""
-    root = work_root(spark, "measurement-upsert")
+    root = root or work_root(spark, "measurement-upsert")
     finish(run_measurement_upsert(spark, deliveries_of(folder, "qc_measurements"), f"{root}/table", f"{root}/progress"))
-    return read_snapshot(spark, f"{root}/table", MEASUREMENT_SCHEMA)
+    return current_measurements(spark, f"{root}/table")
 
 
 # -------------------------------------------------------------- quarantine
@@ -150,9 +146,9 @@ def quarantine_table(spark: SparkSession, out_root: str) -> DataFrame | None:
     return None if got is None else got.drop("batch")
 
 
-def stream_measurement_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def stream_measurement_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The clean table after streaming every delivery through validation."""
-    root = work_root(spark, "measurement-quarantine")
+    root = root or work_root(spark, "measurement-quarantine")
     finish(run_measurement_quarantine(spark, deliveries_of(folder, "qc_measurements"), f"{root}/out", f"{root}/progress"))
     return clean_table(spark, f"{root}/out")
 
@@ -229,11 +225,11 @@ def late_rows_left_out(spark: SparkSession, out_root: str) -> DataFrame:
     return _newest_hours(spark, out_root).agg(F.coalesce(F.sum("n_late"), F.lit(0)).alias("n_late"))
 
 
-def stream_machine_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly per-machine statistics after streaming every delivery; the count of late rows is written beside them."""
-    root = work_root(spark, "machine-hourly-stats")
+def stream_machine_hourly_stats(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Hourly per-machine statistics after streaming every delivery; the count of late rows is logged."""
+    root = root or work_root(spark, "machine-hourly-stats")
     finish(run_machine_hourly_stats(spark, deliveries_of(folder, "qc_measurements"), f"{root}/out", f"{root}/progress"))
-    late_rows_left_out(spark, f"{root}/out").write.parquet(f"{root}/late-rows")
+    report("machine hourly statistics", late_rows_left_out(spark, f"{root}/out"))
     return hourly_stats_table(spark, f"{root}/out")
 
 
@@ -255,10 +251,10 @@ def run_case_scoring(
     return writer.start()
 
 
-def stream_case_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def stream_case_scoring(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every case scored by the stream."""
     model = fit_case_model(spark, read_table(spark, folder, "qc_measurements"))
-    root = work_root(spark, "case-scoring")
+    root = root or work_root(spark, "case-scoring")
     finish(run_case_scoring(spark, model, deliveries_of(folder, "score_cases"), f"{root}/out", f"{root}/progress"))
     return spark.read.parquet(f"{root}/out")
 
@@ -293,8 +289,8 @@ def in_degree_table(spark: SparkSession, out_root: str) -> DataFrame:
     return latest_by_batch(got, ["id"])
 
 
-def stream_link_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+def stream_link_in_degrees(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Incoming relations per machine after streaming every relation record."""
-    root = work_root(spark, "link-in-degrees")
+    root = root or work_root(spark, "link-in-degrees")
     finish(run_link_in_degrees(spark, deliveries_of(folder, "machine_links"), f"{root}/out", f"{root}/progress"))
     return in_degree_table(spark, f"{root}/out")

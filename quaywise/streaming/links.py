@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from quaywise.session import report
 from quaywise.sources.tables import MACHINE_LINK_SCHEMA, read_table
 from quaywise.streaming.jobs import BYTES_PER_BATCH, deliveries_of, finish, read_batches, read_deliveries, work_root, write_batch
 
@@ -85,4 +86,5 @@ def stream_machine_daily_links(spark: SparkSession, folder: str, root: str | Non
     """The counts after streaming every delivery. With the ``root`` of an earlier run, only new deliveries are read."""
     root = root or work_root(spark, "machine-daily-links")
     finish(run_machine_daily_links(spark, deliveries_of(folder, "link_deliveries"), f"{root}/out", f"{root}/progress"))
+    report("daily relations", late_links(spark, f"{root}/out"))
     return daily_links_table(spark, f"{root}/out")

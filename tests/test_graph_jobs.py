@@ -123,3 +123,24 @@ def test_sampled_vertices_keep_up_to_ten_rows_per_machine(spark, small_dir):
     assert per_id and max(per_id.values()) <= 10
     ranks = {r.id: r.pagerank for r in out.select("id", "pagerank").distinct().collect()}
     assert sum(ranks.values()) == pytest.approx(len(ranks))
+
+
+def test_edges_into_a_very_popular_vertex_are_split(spark, scratch_dir):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        vertices = spark.range(200_000)
+        edges = vertices.selectExpr("id as src", "if(id % 2 = 0, 7, id) as dst").repartition(8)
+        usable = Graph(vertices, edges).usable_edges()
+        assert len(usable.collect()) == 200_000
+        assert "skew=true" in usable._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

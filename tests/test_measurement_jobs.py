@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.types import StringType, StructField, StructType
 
-from quaywise.plans import classify, measurements as m, quality as q
+from quaywise.functions.columns import TIMERS
+from quaywise.plans import classify, loading, measurements as m, quality as q
+from quaywise.sources.snapshots import part_count, read_parts
+from quaywise.sources.tables import MEASUREMENT_SCHEMA, SchemaMismatchError
 from tests.compare import assert_same, duck_rows
 
 CASES = [
@@ -133,9 +137,41 @@ def test_approx_distinct_cycles_within_five_percent(spark, odd_dir):
         assert abs(out[machine].approx_cycles - exact) <= 0.05 * exact
 
 
-def test_classifier_writes_result_and_parameters(spark, small_dir, scratch_dir):
-    result = f"{scratch_dir}/accuracy"
-    params = f"{scratch_dir}/parameters"
-    classify.nb_machine_accuracy(spark, small_dir, result_path=result, parameters_path=params)
-    assert spark.read.parquet(result).count() == 1
-    assert spark.read.parquet(params).count() == 8
+def test_accuracy_run_keeps_parameters_and_result_and_logs_rows_left_out(spark, small_dir, scratch_dir, caplog):
+    with caplog.at_level("INFO", "quaywise"):
+        out = classify.nb_machine_accuracy(spark, small_dir, root=f"{scratch_dir}/run")
+    assert spark.read.parquet(f"{scratch_dir}/run/result").collect() == out.collect()
+    assert spark.read.parquet(f"{scratch_dir}/run/parameters").count() == 8
+    _, rows = duck_rows(small_dir, f"""SELECT count(*) FILTER (WHERE NOT coalesce({" AND ".join(f"{c} >= 0 AND NOT isnan({c})" for c in TIMERS)}, false))
+        FROM qc_measurements WHERE qtf_qcno IN ('W101', 'W102')""")
+    assert f"n_excluded = {rows[0][0]}" in caplog.text
+
+
+def test_load_writes_clean_and_quarantined_rows_once_however_often_it_runs(spark, odd_dir, scratch_dir):
+    for _ in range(2):
+        clean = loading.measurement_load(spark, odd_dir, root=scratch_dir)
+    assert_same(clean, odd_dir, loading.MEASUREMENT_LOAD_SQL)
+    reasons = StructType([*MEASUREMENT_SCHEMA.fields, StructField("reason", StringType())])
+    rejected = read_parts(spark, f"{scratch_dir}/quarantine", reasons)
+    assert rejected.count() == loading.rejected_rows(m.measurements(spark, odd_dir)).count() > 0
+    assert rejected.where("reason is null").isEmpty()
+
+
+def test_load_refuses_files_of_another_layout(spark, scratch_dir):
+    spark.range(3).withColumnRenamed("id", "qtf_id").write.parquet(f"{scratch_dir}/qc_measurements.parquet")
+    with pytest.raises(SchemaMismatchError):
+        loading.measurement_load(spark, scratch_dir)
+
+
+def test_merges_write_their_own_rows_and_survive_any_order_and_compaction(spark, odd_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(loading, "PARTS", 3)
+    rows = m.measurements(spark, odd_dir)
+    table = f"{scratch_dir}/table"
+    parts = rows.randomSplit([1.0] * 5, 3)
+    counts = []
+    for part in [*parts, parts[0]]:
+        loading.upsert_measurements(spark, part, table)
+        counts.append(part_count(spark, table))
+    # The fourth merge makes the table whole again.
+    assert counts == [1, 2, 3, 1, 2, 3]
+    assert_same(loading.current_measurements(spark, table), odd_dir, loading.MEASUREMENT_UPSERT_SQL)

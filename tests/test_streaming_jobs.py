@@ -6,8 +6,6 @@ import os
 from datetime import datetime
 
 from quaywise.plans import loading, quality
-from quaywise.sources.snapshots import read_snapshot
-from quaywise.sources.tables import MEASUREMENT_SCHEMA
 from quaywise.streaming import jobs
 from tests.compare import normalised
 
@@ -45,16 +43,23 @@ def test_upsert_stream_equals_batch_after_restart_and_replay(spark, odd_dir, scr
     table = os.path.join(scratch_dir, "table")
     progress = os.path.join(scratch_dir, "progress")
     _run(jobs.run_measurement_upsert(spark, source, table, progress))
-    first = normalised(read_snapshot(spark, table, MEASUREMENT_SCHEMA))
+    first = normalised(loading.current_measurements(spark, table))
     assert first == normalised(loading.measurement_upsert(spark, odd_dir))
     # A restart from the same progress finds nothing new.
     _run(jobs.run_measurement_upsert(spark, source, table, progress))
-    assert normalised(read_snapshot(spark, table, MEASUREMENT_SCHEMA)) == first
+    assert normalised(loading.current_measurements(spark, table)) == first
     # Replaying every delivery into the same table changes nothing either.
     _run(jobs.run_measurement_upsert(spark, source, table, os.path.join(scratch_dir, "progress-again")))
-    assert normalised(read_snapshot(spark, table, MEASUREMENT_SCHEMA)) == first
+    assert normalised(loading.current_measurements(spark, table)) == first
 
 
 def test_quarantine_stream_keeps_the_batch_clean_rows(spark, odd_dir):
     streamed = jobs.stream_measurement_quarantine(spark, odd_dir)
     assert normalised(streamed) == normalised(loading.measurement_load(spark, odd_dir))
+
+
+def test_registered_streams_go_on_from_an_earlier_run(spark, odd_dir, scratch_dir):
+    for job in (jobs.stream_measurement_quarantine, jobs.stream_link_in_degrees, jobs.stream_case_scoring):
+        root = os.path.join(scratch_dir, job.__name__)
+        first = normalised(job(spark, odd_dir, root))
+        assert first and normalised(job(spark, odd_dir, root)) == first
