@@ -231,6 +231,8 @@ class Graph:
             pairs = pairs.join(F.broadcast(hot_ids), "src", "left_anti")
         store = KeyedStore(pairs.join(sources, "src").select("src", "dst", weight), "src", cache=True)
         try:
+            # Fills the cache, so the steps are planned with its real size.
+            store.df.count()
             return self._rank_loop(store.df, hot, hot_ids, ids, n_vertices, a, max_iter, checkpoint_every)
         finally:
             store.close()
