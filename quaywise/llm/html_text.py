@@ -31,12 +31,17 @@ CONTAINERS = frozenset("article body div main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose end tag may be missing: the next of the same kind ends them.
 CLOSED_BY_NEXT = frozenset("p li dd dt tr td th option".split())
-#: Words in an element's class, id or role that mark it as something else than main text.
+#: Whole class names, ids and roles that mark an element as something else than main text. Parts of longer names don't count,
+#: as "related-work" or "side-effects" name main text, but for names of a kind of block, such as "cookie-notice".
 OTHER_TEXT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|header|footer|notice|cookies?|consent|alert|"
-    r"comments?|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|popup|modal|widget|complementary|contentinfo)(?:$|[\s_\d-])",
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|header|footer|notice|cookies?|consent|alert|"
+    r"comments?|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|popup|modal|widget|complementary|contentinfo|"
+    r"(?:cookies?|consent|privacy)[_-](?:notice|banner|consent|bar|popup)|(?:site|page|main|top|left|right)[_-](?:header|footer|nav|navigation|menu|sidebar)|"
+    r"(?:ads?|advert|sponsor|promo)[_-](?:banner|box|container|slot|unit|wrapper)|(?:share|social)[_-](?:buttons?|links|bar)|"
+    r"(?:related|recommended)[_-](?:posts|articles|links|stories)|comments?[_-](?:list|section|area|form)|newsletter[_-](?:signup|form|box))[_-]?\d*",
     re.IGNORECASE,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Standard deviation of the Gaussian, in blocks.
 SPREAD = 1.0
 
@@ -82,10 +87,11 @@ class BlockParser(HTMLParser):
         if tag in CLOSED_BY_NEXT and self.open and self.open[-1][0] == tag:
             self._close(tag)
         _, out, container = self.open[-1] if self.open else ("", False, 0)
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        names = [n for k, v in attrs if v and k in ("class", "id", "role") for n in v.split()]
         # A heading group inside an article belongs to it.
         apart = tag in APART and not (tag == "header" and self.depth.get("article"))
-        out = out or apart or (tag not in ("html", "body", "article", "main") and bool(named) and OTHER_TEXT.search(named) is not None)
+        judged = tag not in ("html", "body", "article", "main") and not (tag in HEADINGS and self.depth.get("article"))
+        out = out or apart or (judged and any(OTHER_TEXT.fullmatch(n) for n in names))
         if tag in CONTAINERS and not self.depth.get("article") and not self.depth.get("main"):
             self.containers += 1
             container = self.containers

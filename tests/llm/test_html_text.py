@@ -27,6 +27,12 @@ def test_regions_are_told_by_their_text_where_tags_say_nothing():
     assert main_text(page) == "\n\n".join([LONG.strip(), "Yes.", LONG.strip()])
 
 
+def test_names_that_only_contain_a_word_for_other_text():
+    page = f"""<article><div class="article-header"><h1>Cranes</h1></div><p>{LONG}</p><h2 id="side-effects">Side effects</h2>
+<h2 id="related">Related</h2><section id="related-work"><p>Older cranes.</p></section><div class="related">Also read</div></article>"""
+    assert main_text(page) == "\n\n".join(["Cranes", LONG.strip(), "Side effects", "Related", "Older cranes."])
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.one_of(st.text(max_size=5), st.sampled_from(["<p>", "</p>", "<div class='ad'>", "</div>", "<![", "<!--", "-->", "<!", "</", "&#x110000;", "&amp", "<li>", "<script>", "<br/>", "<a"]))).map("".join))
 def test_any_markup_gives_a_text(html):
