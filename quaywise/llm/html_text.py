@@ -29,8 +29,22 @@ BLOCKS = frozenset(
 #: Elements that hold blocks of one kind.
 CONTAINERS = frozenset("article body div main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose end tag may be missing: the next of the same kind ends them.
-CLOSED_BY_NEXT = frozenset("p li dd dt tr td th option".split())
+#: Elements whose end tag may be missing: those that a start tag ends, and those it doesn't look beyond.
+_LIST = BLOCKS - frozenset("p div address li dd dt".split())
+ENDED_BY = {
+    "li": (frozenset(["li"]), _LIST),
+    "dd": (frozenset(["dd", "dt"]), _LIST),
+    "dt": (frozenset(["dd", "dt"]), _LIST),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    "td": (frozenset(["td", "th"]), frozenset(["table", "tr"])),
+    "th": (frozenset(["td", "th"]), frozenset(["table", "tr"])),
+    "option": (frozenset(["option"]), BLOCKS),
+}
+#: Elements that end an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main "
+    "menu nav ol p pre section summary table ul".split()
+)
 #: Whole class names, ids and roles that mark an element as something else than main text. Parts of longer names don't count,
 #: as "related-work" or "side-effects" name main text, but for names of a kind of block, such as "cookie-notice".
 OTHER_TEXT = re.compile(
@@ -76,16 +90,27 @@ class BlockParser(HTMLParser):
             if last == tag:
                 return
 
+    def _end_open(self, ended: frozenset[str], limits: frozenset[str]) -> None:
+        """End the innermost of some elements, and what is open inside it, unless a limit is in between."""
+        for tag, _, _ in reversed(self.open):
+            if tag in ended:
+                self._close(tag)
+                return
+            if tag in limits:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_block()
         self.tags += 1
+        if tag in ENDED_BY:
+            self._end_open(*ENDED_BY[tag])
+        if tag in ENDS_PARAGRAPH:
+            self._end_open(frozenset(["p"]), BLOCKS)
         if tag in VOID:
             if tag == "br":
                 self.texts.append(" ")
             return
-        if tag in CLOSED_BY_NEXT and self.open and self.open[-1][0] == tag:
-            self._close(tag)
         _, out, container = self.open[-1] if self.open else ("", False, 0)
         names = [n for k, v in attrs if v and k in ("class", "id", "role") for n in v.split()]
         # A heading group inside an article belongs to it.

@@ -33,6 +33,11 @@ def test_names_that_only_contain_a_word_for_other_text():
     assert main_text(page) == "\n\n".join(["Cranes", LONG.strip(), "Side effects", "Related", "Older cranes."])
 
 
+def test_a_new_block_ends_a_notice_with_an_unclosed_tag():
+    page = f"<article><p class='notice'><b>Note<p>{LONG}</p><ul><li class='ad'><i>Buy<li>One<li><p>Two</ul><table><tr><td class='ad'><b>Buy<td>Three</table></article>"
+    assert main_text(page) == "\n\n".join([LONG.strip(), "One", "Two", "Three"])
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.one_of(st.text(max_size=5), st.sampled_from(["<p>", "</p>", "<div class='ad'>", "</div>", "<![", "<!--", "-->", "<!", "</", "&#x110000;", "&amp", "<li>", "<script>", "<br/>", "<a"]))).map("".join))
 def test_any_markup_gives_a_text(html):
