@@ -9,6 +9,7 @@ comments and the like are left out by their tags, roles or class names.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -65,6 +66,9 @@ class Block:
     text: str
     tags: int
     container: int
+    #: Characters of links, and whether the block is in an article or main element.
+    linked: int
+    inside: bool
 
 
 class BlockParser(HTMLParser):
@@ -76,12 +80,13 @@ class BlockParser(HTMLParser):
         self.open: list[tuple[str, bool, int]] = []  # tag, whether text is left out inside, container
         self.depth: dict[str, int] = {}
         self.texts: list[str] = []
-        self.tags = self.containers = 0
+        self.tags = self.containers = self.linked = 0
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.texts).split()):
-            self.blocks.append(Block(text, max(1, self.tags), self.open[-1][2] if self.open else 0))
-        self.texts, self.tags = [], 0
+            inside = bool(self.depth.get("article") or self.depth.get("main"))
+            self.blocks.append(Block(text, max(1, self.tags), self.open[-1][2] if self.open else 0, self.linked, inside))
+        self.texts, self.tags, self.linked = [], 0, 0
 
     def _close(self, tag: str) -> None:
         while self.open:
@@ -136,6 +141,8 @@ class BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open or not self.open[-1][1]:
             self.texts.append(data)
+            if self.depth.get("a"):
+                self.linked += len(data.strip())
 
     def finish(self) -> list[Block]:
         self.close()
@@ -144,7 +151,11 @@ class BlockParser(HTMLParser):
 
 
 def content_containers(blocks: list[Block]) -> set[int]:
-    """The containers with a block whose ratio of text to tags reaches the threshold, both its own and the smoothed one."""
+    """The containers with a block whose ratio of text to tags reaches the threshold, both its own and the smoothed one.
+
+    Where no article or main element holds the text, the smoothed ratio alone decides, and all between two such blocks
+    belongs to them, but for containers that are mostly links.
+    """
     ratios = np.array([len(b.text) / b.tags for b in blocks])
     reach = int(3 * SPREAD)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
@@ -153,7 +164,17 @@ def content_containers(blocks: list[Block]) -> set[int]:
     # A menu doesn't become content by standing next to it.
     level = np.minimum(ratios, smooth)
     threshold = min(smooth.std(), level.max())
-    return {b.container for b, s in zip(blocks, level, strict=True) if s >= threshold}
+    kept = {b.container for b, s in zip(blocks, level, strict=True) if s >= threshold}
+    if any(b.inside for b in blocks):
+        return kept
+    sizes, linked = Counter(), Counter()
+    for b in blocks:
+        sizes[b.container] += len(b.text)
+        linked[b.container] += b.linked
+    texts = [k for k, b in enumerate(blocks) if smooth[k] >= threshold and 2 * linked[b.container] <= sizes[b.container]]
+    if not texts:
+        return kept
+    return {b.container for b in blocks[texts[0] : texts[-1] + 1] if 2 * linked[b.container] <= sizes[b.container]}
 
 
 def main_text(html: str | None) -> str:

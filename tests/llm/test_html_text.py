@@ -38,6 +38,14 @@ def test_a_new_block_ends_a_notice_with_an_unclosed_tag():
     assert main_text(page) == "\n\n".join([LONG.strip(), "One", "Two", "Three"])
 
 
+def test_short_blocks_between_long_ones_stay():
+    menu = "<div>Menu <a href='/a'>Cranes and ships</a> <a href='/b'>Quays</a></div>"
+    cells = "".join(f"<tr><td>{k}</td><td>{k} t</td></tr>" for k in range(10))
+    page = f"<body>{menu}<div><p>{LONG}</p></div><div><p>Yes.</p></div>{menu}<div><p>{LONG}</p></div><table>{cells}</table><section>{LONG}</section></body>"
+    values = [v for k in range(10) for v in (f"{k}", f"{k} t")]
+    assert main_text(page) == "\n\n".join([LONG.strip(), "Yes.", LONG.strip(), *values, LONG.strip()])
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.one_of(st.text(max_size=5), st.sampled_from(["<p>", "</p>", "<div class='ad'>", "</div>", "<![", "<!--", "-->", "<!", "</", "&#x110000;", "&amp", "<li>", "<script>", "<br/>", "<a"]))).map("".join))
 def test_any_markup_gives_a_text(html):
