@@ -31,15 +31,23 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut 50-byte strings that an earlier document has. Characters that a cut leaves incomplete go too; null texts stay null."""
     left, cut = without_repeats(docs, removed="__removed", kept="__kept"), F.size("__removed") > 0
-    left = left.withColumn("text", F.when(cut, whole_characters("__kept")).otherwise(F.col("text")))
+    left = left.withColumn("text", F.when(cut, whole_characters("text", "__removed")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return left.select(*docs.columns)
 
 
-def whole_characters(data: str) -> Column:
-    """The text of some UTF-8 bytes, without incomplete characters."""
-    return F.replace(F.make_valid_utf8(F.col(data).cast("string")), F.lit("�"), F.lit(""))
+def whole_characters(text: str, removed: str) -> Column:
+    """The text without some ranges of its UTF-8 bytes, nor the characters that these leave incomplete."""
+
+    def cut(value: str | None, ranges: list) -> str | None:
+        if value is None or not ranges:
+            return value
+        data = value.encode()
+        edges = [0, *(e for r in ranges for e in (r["start"], r["end"])), len(data)]
+        return "".join(data[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+    return F.udf(cut, "string")(text, removed)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, without_repeated_passages
 from quaywise.sources.stored import stored
 from tests.llm.test_toxicity import text
 
@@ -39,3 +39,11 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch_dir):
     assert sorted(ids["near duplicates"], key=str) == sorted([*known, *rest, 3000, 3002, 3003, None], key=str)
     assert set(ids["benchmark passages"]) == {*known, *rest, 3000, 3002, None} == set(ids["packing"])
     assert left.agg(F.sum("length")).first()[0] > 1000
+
+
+def test_only_characters_that_a_cut_leaves_incomplete_go(spark, scratch_dir):
+    # Made up for the test: replacement characters that the text itself has, and a cut through the first bytes of é and è.
+    passage = "The same words stand in both of these two texts, sixty bytes."
+    rows = [(1, f"{passage}é"), (2, f"a\ufffdb {passage}è c\ufffd")]
+    left = without_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch_dir)
+    assert {r.doc_id: r.text for r in left.collect()} == {1: rows[0][1], 2: "a\ufffdb  c\ufffd"}
