@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaywise.llm.decontamination import benchmark_overlap
 from quaywise.llm.html_text import with_main_text
+from quaywise.llm.minmax_groups import near_duplicate_sets
 from quaywise.llm.packing import Limits, pack
 from quaywise.llm.passages import common_passages
 from quaywise.llm.repeats import without_repeats
@@ -113,3 +114,9 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 40 words and more that documents share with earlier ones, up to a fifth of the words edited."""
     return common_passages(read_table(spark, folder, "documents"), words=40, similarity=0.8)
+
+
+def word_pair_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that have four fifths of their word pairs in common; the smallest id of each is kept."""
+    found = near_duplicate_sets(read_table(spark, folder, "documents"), shingle=2, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
