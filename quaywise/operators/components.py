@@ -8,23 +8,39 @@ from pyspark.sql import functions as F
 from quaywise.sources.stored import stored
 
 
+#: Nodes with more links than this are joined apart from the others. It grows with the links, so that fewer than
+#: ``HUBS`` nodes qualify.
+HUB_LINKS, HUBS = 10_000, 200_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its group's smallest node) for each node of ``links`` (columns ``a``, ``b``) but the smallest ones.
 
     Links are rewired in rounds: every node hands its larger neighbours to its smallest one, then its smaller ones.
-    Distances shrink fast, and each node ends with one link to its component. Both steps are an aggregation and a join,
-    so no node's links have to meet in one task. Links to itself or with a null are ignored.
+    Distances shrink fast, and each node ends with one link to its component. Both steps are an aggregation and a join.
+    The links of nodes that have very many stay where they are in these joins and meet a broadcast of those few nodes.
+    Links to itself or with a null are ignored.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("a != b").distinct()
     edges, before = stored(edges, "links"), None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nodes = both.groupBy("u").agg(F.min("v").alias("least"), F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum"))
+        state = nodes.agg(F.sum("n"), F.sum("sum"), F.max("n")).first()
         if state == before or not state[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = state
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        moved = edges.join(least, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
+        before, limit = state, max(HUB_LINKS, state[0] // HUBS)
+        hubs = stored(nodes.where(F.col("n") > limit).select("u"), "hubs") if state[2] > limit else None
+        larger = with_least(both.where("v > u"), nodes.select("u", F.least("least", "u").alias("m")), hubs)
+        edges = larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        moved = with_least(edges, edges.groupBy("u").agg(F.min("v").alias("m")), hubs)
+        moved = moved.select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
         edges = stored(moved.select("e.u", F.col("e.m").alias("v")).where("u != v").distinct(), "links")
+
+
+def with_least(rows: DataFrame, least: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """Add each node's ``m`` to its rows; those of ``hubs`` are not brought together."""
+    if hubs is None:
+        return rows.join(least, "u")
+    few = least.join(F.broadcast(hubs), "u", "left_semi")
+    return rows.join(F.broadcast(hubs), "u", "left_anti").join(least, "u").unionByName(rows.join(F.broadcast(few), "u"))

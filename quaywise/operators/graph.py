@@ -14,19 +14,18 @@ PageRank (fixed iterations, as in GraphX's static PageRank)::
 Parallel edges and self-loops each count. Sinks leak rank during the loop and
 the final rescale restores the total to ``N``.
 
-Plan. Parallel edges collapse first. Edge weights ``multiplicity / outdeg(src)`` are computed once, and the
-weighted edges are written once as a table bucketed by ``src``
-(:class:`~quaywise.session.KeyedStore`) in the checkpoint folder. Each step then
-
-1. joins the stored edges with the current ranks on ``src`` (shuffled hash
-   join, ranks as the build side); the ranks are the output of the previous
-   step's aggregation by ``dst`` (= ``id``) into as many partitions as there
-   are buckets, so neither side is exchanged and the edges never move;
-2. sends ``rank * weight`` to ``dst`` and sums per ``dst`` with partial
-   aggregation on the map side, so a vertex receiving a third of all edges
-   costs one partial sum per map task;
-3. adds a zero for every vertex so vertices without in-edges keep the reset
-   value.
+Plan. Parallel edges collapse first, and what is left meets the vertices once: one stored table of
+``(src, dst, number, matching, status)`` feeds the counts, the degrees and the ranks. For the ranks it is cached
+hash-partitioned by ``src``, and the vertices by ``id``. Each step then
+
+1. joins the edges with what each vertex passes on, ``r / outdeg``. That comes from the step before,
+   partitioned by vertex like the edges, so neither side moves;
+2. sums per ``dst`` with partial aggregation on the map side, so a vertex receiving a third of all edges
+   costs one partial sum per map task. This is the step's only shuffle;
+3. joins the sums with the cached vertices, again without moving them.
+
+The loop runs without adaptive execution: all its keys are spread evenly, and adaptive plans would make a job of
+every stage and forget how the cached tables are partitioned.
 
 Sources with a very large out-degree would put all their edges in one task
 of step 1. Their edges are therefore kept apart, spread evenly, and meet a
@@ -42,7 +41,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywise.session import KeyedStore, materialize, partition_count, release
+from quaywise.session import fixed_plans, materialize, partition_count, release
 from quaywise.sources.stored import stored
 
 # At most this many high-out-degree sources are ranked through a broadcast.
@@ -122,15 +121,6 @@ class Graph:
             self._ids("__s"), F.col("src") == F.col("__s"), "left_semi"
         )
 
-    def edge_counts(self, predicate: str | Column | None = None) -> DataFrame:
-        """One row: edges left out for a null and for an unknown endpoint and, given a predicate, usable edges that match it."""
-        status = self.edge_status()
-        counts = [F.count_if(F.col("status") == name).alias(f"n_{name}") for name in ("null_endpoint", "unknown_endpoint")]
-        if predicate is not None:
-            matches = (F.col("status") == "ok") & F.coalesce(_pred(predicate), F.lit(False))
-            counts.insert(0, F.count_if(matches).alias("n_matching_edges"))
-        return status.agg(*counts)
-
     # ---------------------------------------------------------------- queries
     def edges_where(self, predicate: str | Column) -> DataFrame:
         return self.edges.where(_pred(predicate))
@@ -169,10 +159,6 @@ class Graph:
             .agg(F.sum("i").cast("bigint").alias("in_degree"), F.sum("o").cast("bigint").alias("out_degree"))
         )
 
-    def usable_in_degrees(self) -> DataFrame:
-        """In-degree of every vertex over the usable edges (0 when none)."""
-        return self.degrees().select("id", "in_degree")
-
     def triplets(self, attrs: list[str]) -> DataFrame:
         """Usable edges with the named attributes of both ends as ``src_<a>`` and ``dst_<a>``."""
         src = self.vertices.select(F.col("id").alias("__s"), *[F.col(a).alias(f"src_{a}") for a in attrs])
@@ -184,97 +170,101 @@ class Graph:
         )
 
     # ---------------------------------------------------------------- ranking
-    def pagerank(
-        self,
-        reset_probability: float = 0.01,
-        max_iter: int = 20,
-        checkpoint_every: int = 5,
-        hot_out_degree: int | None = None,
-    ) -> DataFrame:
+    def collapsed(self, predicate: str | Column | None = None) -> CollapsedGraph:
+        """The graph with parallel edges as one, checked against the vertices once; see :class:`CollapsedGraph`."""
+        matches = F.lit(False) if predicate is None else F.coalesce(_pred(predicate), F.lit(False))
+        edges = self.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"), F.count_if(matches).alias("n_matching"))
+        edges = stored(Graph(self.vertices, edges).edge_status(), "edges")
+
+        def row(end: str, *values: str | int) -> Column:
+            return F.struct(F.col(end).alias("id"), *((F.lit(v) if v in (0, 1) else F.col(v)).cast("long").alias(c) for c, v in zip("viok", values, strict=True)))
+
+        # One aggregation: an edge counts at both of its ends, and a vertex adds a row of its own.
+        ends = edges.where("status = 'ok'").select(F.inline(F.array(row("src", 0, 0, "n", 1), row("dst", 0, "n", 0, 0))))
+        sums = ends.unionByName(self.vertices.select(row("id", 1, 0, 0, 0).alias("e")).select("e.*"))
+        sums = sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in "viok"))
+        vertices = stored(sums.toDF("id", "n", "in_degree", "out_degree", "n_targets"), "vertices")
+        return CollapsedGraph(vertices, edges)
+
+    def pagerank(self, reset_probability: float = 0.01, max_iter: int = 20, checkpoint_every: int = 10, hot_out_degree: int | None = None) -> DataFrame:
         """``(id, pagerank)`` for every vertex after exactly ``max_iter`` steps.
 
         Vertex ids must be unique and non-null; edges with an unknown or null
         end are ignored.
         """
-        a = float(reset_probability)
-        # One pass both checks the ids and keeps them for the loop.
-        per_id = materialize(self.vertices.groupBy("id").agg(F.count(F.lit(1)).alias("n")))
-        problems = per_id.agg(
-            F.count_if(F.col("id").isNull()).alias("n_null"),
-            F.count_if(F.col("id").isNotNull() & (F.col("n") > 1)).alias("n_repeated"),
+        return self.collapsed().ranked(reset_probability, max_iter, checkpoint_every, hot_out_degree).select("id", "pagerank")
+
+
+@dataclass(frozen=True)
+class CollapsedGraph:
+    """``vertices`` (``id``, ``n`` rows with it, ``in_degree``, ``out_degree``, ``n_targets``) and ``edges``.
+
+    ``edges`` has each pair of ``src`` and ``dst`` once: ``n`` parallel edges, ``n_matching`` of them with the property
+    asked for, and their ``status`` as in :meth:`Graph.edge_status`. Degrees count usable edges only.
+    """
+
+    vertices: DataFrame
+    edges: DataFrame
+
+    def counts(self) -> DataFrame:
+        """One row: usable edges with the property asked for, and edges left out for a null and for an unknown endpoint."""
+
+        def total(column: str, status: str) -> Column:
+            return F.coalesce(F.sum(F.when(F.col("status") == status, F.col(column))), F.lit(0))
+
+        return self.edges.agg(
+            total("n_matching", "ok").alias("n_matching_edges"),
+            total("n", "null_endpoint").alias("n_null_endpoint"),
+            total("n", "unknown_endpoint").alias("n_unknown_endpoint"),
+        )
+
+    def ranked(self, reset_probability: float = 0.01, max_iter: int = 20, checkpoint_every: int = 10, hot_out_degree: int | None = None) -> DataFrame:
+        """``(id, in_degree, out_degree, pagerank)`` of every vertex after exactly ``max_iter`` steps."""
+        found = self.vertices.agg(
+            F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+            F.coalesce(F.sum(F.when(F.col("id").isNotNull(), F.col("n") - 1)), F.lit(0)).alias("n_repeated"),
             F.count(F.lit(1)).alias("n_ids"),
-        ).collect()[0]
-        if problems["n_null"] or problems["n_repeated"]:
-            release(per_id)
-            self.check_vertices()
-        n_vertices = problems["n_ids"]
-        ids = per_id.select("id")
-        if n_vertices == 0:
-            release(per_id)
-            return ids.withColumn("pagerank", F.lit(None).cast("double"))
-
-        # Parallel edges collapse before their ends are checked, so even a very popular vertex has one row per source.
-        pairs = self.edges.where("src is not null and dst is not null").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("__m"))
-        pairs = stored(Graph(ids, self.edges)._known_ends(pairs), "edges")
-        # Parallel edges count in a source's weights, but it has one stored row for each destination.
-        sources = stored(pairs.groupBy("src").agg(F.sum("__m").alias("__all"), F.count(F.lit(1)).alias("__out")), "sources")
-        stats = sources.agg(F.coalesce(F.sum("__out"), F.lit(0)).alias("e"), F.coalesce(F.max("__out"), F.lit(0)).alias("top")).first()
-        threshold = hot_out_degree or max(MIN_HOT_OUT_DEGREE, math.ceil(stats["e"] / MAX_BROADCAST_SOURCES))
-        weight = (F.col("__m") / F.col("__all")).alias("w")
-        hot = hot_ids = None
-        if stats["top"] > threshold:
+            F.coalesce(F.sum("n_targets"), F.lit(0)).alias("n_edges"),
+            F.coalesce(F.max("n_targets"), F.lit(0)).alias("most"),
+        ).first()
+        if found["n_null"] or found["n_repeated"]:
+            raise InvalidGraphError(f"{found['n_null']} null and {found['n_repeated']} repeated vertex ids")
+        if not found["n_ids"]:
+            return self.vertices.select("id", "in_degree", "out_degree", F.lit(None).cast("double").alias("pagerank"))
+        threshold = hot_out_degree or max(MIN_HOT_OUT_DEGREE, math.ceil(found["n_edges"] / MAX_BROADCAST_SOURCES))
+        spark = self.vertices.sparkSession
+        parts = partition_count(spark)
+        edges, hot, few = self.edges.where("status = 'ok'").select("src", "dst", "n"), None, None
+        if found["most"] > threshold:
             # At most edges / threshold <= MAX_BROADCAST_SOURCES sources qualify. Their edges are never brought together.
-            few = sources.where(F.col("__out") > threshold)
-            hot_ids = few.select("src")
-            hot = pairs.join(F.broadcast(few), "src").select("src", "dst", weight)
-            hot = materialize(hot.repartition(partition_count(self.vertices.sparkSession)))
-            pairs = pairs.join(F.broadcast(hot_ids), "src", "left_anti")
-        store = KeyedStore(pairs.join(sources, "src").select("src", "dst", weight), "src", cache=True)
-        try:
-            # Fills the cache, so the steps are planned with its real size.
-            store.df.count()
-            return self._rank_loop(store.df, hot, hot_ids, ids, n_vertices, a, max_iter, checkpoint_every)
-        finally:
-            store.close()
-            release(hot)
-            release(per_id)
-
-    def _rank_loop(self, normal, hot, hot_ids, ids, n_vertices, a, max_iter, checkpoint_every) -> DataFrame:
-        # Ranks are kept keyed by the name of the join key, so a step needs no renaming.
-        zeros = ids.select(F.col("id").alias("src"), F.lit(0.0).alias("c"))
-        ranks = ids.select(F.col("id").alias("src"), F.lit(1.0).alias("r"))
-        cut = None
+            few = self.vertices.where(F.col("n_targets") > threshold).select(F.col("id").alias("src"))
+            hot = materialize(edges.join(F.broadcast(few), "src", "left_semi").repartition(parts))
+            edges = edges.join(F.broadcast(few), "src", "left_anti")
+        with fixed_plans(spark):
+            edges = materialize(edges.repartition(parts, "src"))
+            vertices = materialize(self.vertices.select(F.col("id").alias("src"), "in_degree", "out_degree").repartition(parts, "src"))
+            try:
+                ranks = self._rank_loop(edges, vertices, hot, few, float(reset_probability), max_iter, checkpoint_every)
+                total = ranks.agg(F.sum("r")).first()[0]
+            finally:
+                for kept in (edges, vertices, hot):
+                    release(kept)
+        rank = F.col("r") * F.lit(float(found["n_ids"])) / F.lit(total)
+        return ranks.select(F.col("src").alias("id"), "in_degree", "out_degree", rank.alias("pagerank"))
+
+    @staticmethod
+    def _rank_loop(edges: DataFrame, vertices: DataFrame, hot: DataFrame | None, few: DataFrame | None, a: float, max_iter: int, checkpoint_every: int) -> DataFrame:
+        ranks = vertices.withColumn("r", F.lit(1.0))
         for step in range(1, max_iter + 1):
-            # The ranks come from the previous aggregation by dst, or from a table bucketed on the
-            # vertex id, hash-partitioned like the stored edges: the join moves neither side.
-            contrib = normal.join(ranks.hint("shuffle_hash"), "src").select(
-                F.col("dst").alias("src"), (F.col("r") * F.col("w")).alias("c")
-            )
+            passed = ranks.where("out_degree > 0").select("src", (F.col("r") / F.col("out_degree")).alias("share"))
+            given = edges.join(passed.hint("shuffle_hash"), "src")
             if hot is not None:
-                hot_ranks = ranks.join(F.broadcast(hot_ids), "src")
-                contrib = contrib.unionByName(
-                    hot.join(F.broadcast(hot_ranks), "src").select(
-                        F.col("dst").alias("src"), (F.col("r") * F.col("w")).alias("c")
-                    )
-                )
-            ranks = (
-                contrib.unionByName(zeros)
-                .groupBy("src")
-                .agg((F.lit(a) + F.lit(1.0 - a) * F.sum("c")).alias("r"))
-            )
-            # Steps are chained lazily. Every few steps the ranks are written out, which cuts the
-            # lineage; the last ones are checkpointed, since the caller reads them after this returns.
-            if step == max_iter:
-                ranks = materialize(ranks, cut=True)
-            elif step % checkpoint_every == 0:
-                written = KeyedStore(ranks, "src")
-                if cut is not None:
-                    cut.close()
-                cut, ranks = written, written.df
-        if cut is not None:
-            cut.close()
-
-        total = ranks.agg(F.sum("r")).collect()[0][0]
-        return ranks.select(
-            F.col("src").alias("id"), (F.col("r") * F.lit(float(n_vertices)) / F.lit(total)).alias("pagerank")
-        )
+                some = F.broadcast(passed.join(F.broadcast(few), "src", "left_semi"))
+                given = given.unionByName(hot.join(some, "src"))
+            sums = given.groupBy(F.col("dst").alias("src")).agg(F.sum(F.col("share") * F.col("n")).alias("s"))
+            received = F.lit(a) + F.lit(1.0 - a) * F.coalesce("s", F.lit(0.0))
+            ranks = vertices.join(sums.hint("shuffle_hash"), "src", "left").select(*vertices.columns, received.alias("r"))
+            # Steps are chained lazily. Every few of them the ranks are written out, so little is lost with an executor.
+            if step == max_iter or step % checkpoint_every == 0:
+                ranks = stored(ranks, "ranks")
+        return ranks if max_iter else stored(ranks, "ranks")

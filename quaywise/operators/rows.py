@@ -3,7 +3,7 @@
 All are lazy DataFrame transformations. The two that number rows in an
 order avoid a single-partition window:
 
-* :func:`numbered_rows` (and :func:`with_positions`) sorts with a range-partitioned shuffle and offsets
+* :func:`with_positions` sorts with a range-partitioned shuffle and offsets
   each sorted partition by the sizes of the ones before it, a table with one
   row per partition;
 * :func:`limit_per_key` is a ``row_number`` window with a limit, which Spark
@@ -14,13 +14,12 @@ order avoid a single-partition window:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaywise.session import materialize, release
+from quaywise.sources.stored import stored
 
 
 def filter_keys(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -53,51 +52,20 @@ def encode_labels(
     return kept.select(*cols)
 
 
-@dataclass(frozen=True)
-class NumberedRows:
-    """Rows numbered in an order (``df``) and the sorted copy they are read from (``kept``).
-
-    ``df`` stays valid while the copy is kept; :meth:`release` drops the copy
-    once ``df`` has been written or collected.
-    """
-
-    df: DataFrame
-    kept: DataFrame
-
-    def release(self) -> None:
-        release(self.kept)
-
-
-def numbered_rows(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos") -> NumberedRows:
+def with_positions(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos") -> DataFrame:
     """Sort ``df`` and number its rows 1..n in that order, without gaps.
 
-    The sort is a range-partitioned shuffle. Each sorted partition numbers
-    its rows locally; a per-partition row count (one row per partition) gives
-    each partition its offset. The sorted rows are materialised once so that
-    counting and numbering see the same partitions.
+    The sort is a range-partitioned shuffle. Its partitions are written to the shared folder as shards, whose rows are
+    numbered one shard apart from the other. The row counts of the shards, one row each, tell how many rows lie before each
+    shard. Nothing stays in the executors' memory; the shards go when the application ends.
     """
-    sorted_df = df.orderBy(*order_by).withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__mid", F.monotonically_increasing_id()
-    )
-    kept = materialize(sorted_df)
-    sizes = kept.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    # The offset of a partition is the number of rows in the partitions before it.
-    offsets = sizes.select(
-        "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias(
-            "__offset"
-        ),
-    ).fillna(0, subset=["__offset"])
-    local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
-    numbered = kept.join(F.broadcast(offsets), "__pid").withColumn(
-        pos_col, (F.col("__offset") + local + F.lit(1)).cast("bigint")
-    )
-    return NumberedRows(numbered.select(pos_col, *df.columns), kept)
-
-
-def with_positions(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos") -> DataFrame:
-    """The rows of :func:`numbered_rows`; the sorted copy stays kept for as long as the session."""
-    return numbered_rows(df, order_by, pos_col).df
+    place = F.monotonically_increasing_id()
+    shards = df.orderBy(*order_by).withColumns({"__shard": F.shiftright(place, 33), "__nth": place.bitwiseAND((1 << 33) - 1)})
+    shards = stored(shards, "sorted")
+    before = F.sum("__n").over(Window.orderBy("__shard").rowsBetween(Window.unboundedPreceding, -1))
+    index = shards.groupBy("__shard").agg(F.count(F.lit(1)).alias("__n")).select("__shard", F.coalesce(before, F.lit(0)).alias("__before"))
+    pos = (F.col("__before") + F.col("__nth") + 1).cast("bigint").alias(pos_col)
+    return shards.join(F.broadcast(index), "__shard").select(pos, *df.columns)
 
 
 def limit_per_key(

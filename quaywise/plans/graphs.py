@@ -217,12 +217,10 @@ def graph_report(vertices: DataFrame, edges: DataFrame, count_predicate: str | N
     ``counts`` has one row: usable edges matching ``count_predicate`` (when
     given) and edges dropped for a null or an unknown endpoint.
     """
-    # Ranking and counting read the vertices several times; they are computed once.
-    vertices = stored(vertices, "vertices")
-    g = Graph(vertices, edges)
-    ranks = g.pagerank(RESET_PROBABILITY, STEPS)
-    table = vertices.join(g.usable_in_degrees(), "id", "left").join(ranks, "id", "left")
-    return GraphReport(table, g.edge_counts(count_predicate))
+    graph = Graph(vertices, edges).collapsed(count_predicate)
+    ranks = graph.ranked(RESET_PROBABILITY, STEPS).drop("out_degree")
+    # Vertices without attributes are all there already.
+    return GraphReport(ranks if vertices.columns == ["id"] else vertices.join(ranks, "id", "left"), graph.counts())
 
 
 def logged(name: str, result: GraphReport) -> DataFrame:
@@ -240,7 +238,8 @@ def machine_graph_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def machine_graph_report_run(spark: SparkSession, folder: str) -> GraphReport:
-    vertices = measurement_vertices(measurements(spark, folder).select(MACHINE, *TIMERS))
+    # The graph reads its vertices several times; these are computed once.
+    vertices = stored(measurement_vertices(measurements(spark, folder).select(MACHINE, *TIMERS)), "machines")
     links = read_table(spark, folder, "machine_links")
     return graph_report(vertices, links, "rel = 'same'")
 
@@ -319,9 +318,7 @@ def trade_graph(spark: SparkSession, folder: str, min_quantity: float = 45) -> G
 
 def trade_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer and supplier with in-degree and PageRank in the trade graph."""
-    g = trade_graph(spark, folder)
-    ranks = g.pagerank(RESET_PROBABILITY, STEPS)
-    return g.usable_in_degrees().join(ranks, "id").select("id", "in_degree", "pagerank")
+    return trade_graph(spark, folder).collapsed().ranked(RESET_PROBABILITY, STEPS).drop("out_degree")
 
 
 _TRADE_VERTICES_SQL = (
@@ -355,9 +352,8 @@ def machine_graph_sampled_vertices(spark: SparkSession, folder: str, per_machine
     )
     sample = stored(sample, "sample")
     ids = sample.select("id").distinct()
-    g = Graph(ids, read_table(spark, folder, "machine_links"))
-    ranks = g.pagerank(RESET_PROBABILITY, STEPS)
-    return sample.join(g.usable_in_degrees(), "id").join(ranks, "id")
+    ranks = Graph(ids, read_table(spark, folder, "machine_links")).collapsed().ranked(RESET_PROBABILITY, STEPS)
+    return sample.join(ranks.drop("out_degree"), "id")
 
 
 # The relation kinds counted one by one; any other or missing kind counts as other.

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from quaywise.functions.columns import TIMERS
 from quaywise.plans.measurements import ALL_COLUMNS, MACHINE
-from quaywise.sources.snapshots import commit_part, part_count, read_parts
+from quaywise.session import materialize, release
+from quaywise.sources.snapshots import commit_part, last_version, part_count, read_parts
 from quaywise.sources.stored import new_folder
 from quaywise.sources.tables import MEASUREMENT_SCHEMA, read_declared, table_path
 
@@ -47,11 +48,6 @@ def validated(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", rejection_reason())
 
 
-def clean_rows(df: DataFrame) -> DataFrame:
-    """Each distinct passing row once."""
-    return validated(df).where(F.col("reason").isNull()).drop("reason").dropDuplicates(ROW_KEY)
-
-
 def rejected_rows(df: DataFrame) -> DataFrame:
     """Failing rows with their reason, each distinct row once."""
     return validated(df).where(F.col("reason").isNotNull()).dropDuplicates(ROW_KEY)
@@ -64,9 +60,11 @@ def load_measurements(
 
     Each load replaces what readers see of both tables, so running it again changes nothing.
     """
-    delivered = read_declared(spark, source_path, MEASUREMENT_SCHEMA)
-    commit_part(spark, clean_path, clean_rows(delivered), whole=True)
-    commit_part(spark, quarantine_path, rejected_rows(delivered), whole=True)
+    # Rows are read, checked and rid of copies once; then each goes to its table.
+    rows = materialize(validated(read_declared(spark, source_path, MEASUREMENT_SCHEMA)).dropDuplicates(ROW_KEY))
+    commit_part(spark, clean_path, rows.where("reason is null").drop("reason"), whole=True)
+    commit_part(spark, quarantine_path, rows.where("reason is not null"), whole=True)
+    release(rows)
     reasons = T.StructType([*MEASUREMENT_SCHEMA.fields, T.StructField("reason", T.StringType())])
     return read_parts(spark, clean_path, MEASUREMENT_SCHEMA), read_parts(spark, quarantine_path, reasons)
 
@@ -100,6 +98,9 @@ def latest_versions(df: DataFrame) -> DataFrame:
 def current_measurements(spark: SparkSession, table_root: str) -> DataFrame:
     """The table at ``table_root``: the latest version of every cycle merged into it."""
     parts = read_parts(spark, table_root, MEASUREMENT_SCHEMA)
+    if part_count(spark, table_root) == 1:
+        # A part has each cycle once.
+        return parts
     return spark.createDataFrame([], MEASUREMENT_SCHEMA) if parts is None else latest_versions(parts)
 
 
@@ -111,7 +112,8 @@ def upsert_measurements(spark: SparkSession, deliveries: DataFrame, table_root:
     """
     commit_part(spark, table_root, latest_versions(deliveries.select(*ALL_COLUMNS)))
     if part_count(spark, table_root) > PARTS:
-        commit_part(spark, table_root, current_measurements(spark, table_root), whole=True)
+        read = last_version(spark, table_root)
+        commit_part(spark, table_root, current_measurements(spark, table_root), whole=True, read=read)
     return current_measurements(spark, table_root)
 
 

@@ -11,7 +11,8 @@ lost block is recomputed rather than lost.
 from __future__ import annotations
 
 import logging
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,70 +67,28 @@ def release(df: DataFrame | None) -> None:
         df.unpersist()
 
 
-def partition_count(spark: SparkSession) -> int:
-    """The number of partitions a shuffle produces before any adaptive coalescing."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-class KeyedStore:
-    """A DataFrame written once, hash-partitioned on a key, for jobs that join it many times.
+#: Settings for :func:`fixed_plans`. Without stage numbers in its names, generated code is compiled for one step only.
+_FIXED = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
-    With a checkpoint folder, the rows are written there as a table bucketed
-    on ``key`` into :func:`partition_count` buckets. Its scans report that
-    hash partitioning, so a join on ``key`` against the output of an
-    aggregation by the same key needs no exchange on either side, and the
-    stored rows never move again. The table is registered under a unique
-    name for as long as the store is open, then dropped together with the
-    files it wrote.
 
-    With ``cache``, the stored rows are also kept in executor memory (spilling
-    to disk) so repeated joins skip the Parquet decoding.
+@contextmanager
+def fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """Plan what runs inside without adaptive execution.
 
-    Without a checkpoint folder, the rows are repartitioned on ``key`` and
-    persisted; the planner may then shuffle them again per join.
+    Loops over evenly spread keys gain by it: their steps run as one job, share their generated code, and cached tables keep
+    their partitioning.
     """
+    before = {name: spark.conf.get(name) for name in _FIXED}
+    for name, value in _FIXED.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
-    def __init__(self, df: DataFrame, key: str, cache: bool = False):
-        self.spark = df.sparkSession
-        self.key = key
-        self.buckets = partition_count(self.spark)
-        self._table = None
-        self._path = None
-        folder = checkpoint_dir(self.spark)
-        if folder:
-            self._table = f"quaywise_keyed_{uuid.uuid4().hex}"
-            self._path = f"{folder.rstrip('/')}/{self._table}"
-            df.write.bucketBy(self.buckets, key).option("path", self._path).saveAsTable(self._table)
-            self.df = self.spark.table(self._table)
-            if cache:
-                # A cached bucketed scan keeps reporting its hash partitioning; the first job fills it.
-                self.df = self.df.persist(StorageLevel.MEMORY_AND_DISK)
-        else:
-            self.df = materialize(df.repartition(self.buckets, key))
-
-    @property
-    def name(self) -> str | None:
-        """The catalog name of the stored table while it is open (None without a checkpoint folder)."""
-        return self._table
-
-    @property
-    def location(self) -> str | None:
-        """The folder holding the stored table's files (None without a checkpoint folder)."""
-        return self._path
-
-    def close(self) -> None:
-        release(self.df)
-        if self._table is None:
-            return
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._table}")
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path)
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        self._table = None
-
-    def __enter__(self) -> KeyedStore:
-        return self
-
-    def __exit__(self, *exc) -> None:
-        self.close()
+
+def partition_count(spark: SparkSession) -> int:
+    """The number of partitions a shuffle produces before any adaptive coalescing."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

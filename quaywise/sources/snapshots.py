@@ -29,7 +29,7 @@ def _parts(spark: SparkSession, root: str) -> list[tuple[int, str]]:
             raise
         return []
     last_whole = F.max(F.when(F.col("whole"), F.col("version"))).over(Window.partitionBy())
-    kept = rows.withColumn("since", last_whole).where("version >= since").orderBy("version")
+    kept = rows.withColumn("since", last_whole).where("version > since or whole and version = since").orderBy("version")
     return [(r.version, r.part) for r in kept.collect()]
 
 
@@ -38,15 +38,24 @@ def part_count(spark: SparkSession, root: str) -> int:
     return len(_parts(spark, root))
 
 
+def last_version(spark: SparkSession, root: str) -> int:
+    """The version of the newest part; 0 for a table without any."""
+    return max((version for version, _ in _parts(spark, root)), default=0)
+
+
 def read_parts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     """All rows of the parts that make up the table, or None when it has none yet."""
     paths = [f"{root.rstrip('/')}/{part}" for _, part in _parts(spark, root)]
     return spark.read.schema(schema).parquet(*paths) if paths else None
 
 
-def commit_part(spark: SparkSession, root: str, df: DataFrame, whole: bool = False) -> None:
-    """Write ``df`` as the table's next part and record it. The first part is always a whole one."""
-    before, name = _parts(spark, root), f"part-{uuid.uuid4().hex}"
+def commit_part(spark: SparkSession, root: str, df: DataFrame, whole: bool = False, read: int | None = None) -> None:
+    """Write ``df`` as the table's next part and record it. The first part is always a whole one.
+
+    A whole part made from the table itself takes the version that was ``read`` for it. It replaces the parts up to that
+    one, and none that another writer has added since.
+    """
+    before, name = last_version(spark, root), f"part-{uuid.uuid4().hex}"
     df.write.parquet(f"{root.rstrip('/')}/{name}")
-    row = (before[-1][0] + 1 if before else 1, name, whole or not before)
+    row = (before + 1 if read is None else read, name, whole or not before)
     spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_log")

@@ -1,46 +1,24 @@
-"""The keyed store: joins on its key move only the other side, and closing removes what it wrote."""
+"""Loops with fixed plans: joins of cached, partitioned tables move only what was aggregated; settings come back."""
 
 from __future__ import annotations
 
-import contextlib
-import io
-import os
-
 from pyspark.sql import functions as F
 
-from quaywise.session import KeyedStore, checkpoint_dir, partition_count
-
-
-def _plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
+from quaywise.session import fixed_plans, materialize, release
 
 
 def test_join_with_an_aggregate_on_the_key_exchanges_only_the_aggregate(spark):
     # Made-up edges and per-key values.
     edges = spark.createDataFrame([(i % 7, (i * 3) % 7, 1.0) for i in range(50)], "src long, dst long, w double")
     values = spark.createDataFrame([(i, float(i)) for i in range(7)], "src long, r double")
-    with KeyedStore(edges, "src", cache=True) as store:
-        assert store.buckets == partition_count(spark)
-        summed = values.groupBy("src").agg(F.sum("r").alias("r"))
-        joined = store.df.join(summed.hint("shuffle_hash"), "src")
-        plan = _plan(joined)
-        assert "ShuffledHashJoin" in plan
-        # The only exchange is the aggregation's; the stored rows are already placed by key.
-        assert plan.count("Exchange hashpartitioning") == 1
+    with fixed_plans(spark):
+        kept = materialize(edges.repartition(8, "src"))
+        joined = kept.join(values.groupBy("src").agg(F.sum("r").alias("r")).hint("shuffle_hash"), "src")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        # Behind the cache there is one more, which ran once.
+        moved = plan.replace("REPARTITION_BY_NUM", "").count("ENSURE_REQUIREMENTS")
         got = sorted((r.src, r.dst, r.r) for r in joined.collect())
-    want = sorted((s, d, float(s)) for s, d, _ in ((i % 7, (i * 3) % 7, 1.0) for i in range(50)))
-    assert got == want
-
-
-def test_close_drops_the_table_and_its_files(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "b"), (1, "c")], "k long, v string")
-    store = KeyedStore(df, "k")
-    table, path = store.name, store.location
-    assert path.startswith(checkpoint_dir(spark).rstrip("/"))
-    assert sorted(tuple(r) for r in store.df.collect()) == [(1, "a"), (1, "c"), (2, "b")]
-    store.close()
-    assert not spark.catalog.tableExists(table)
-    assert not os.path.exists(path.removeprefix("file:"))
+        release(kept)
+    assert "ShuffledHashJoin" in plan and moved == 1
+    assert got == sorted((i % 7, (i * 3) % 7, float(i % 7)) for i in range(50))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
