@@ -26,9 +26,10 @@ IDLE_SECONDS = 30 * 60
 STAND_INS = 3
 
 
-def cycles(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest version of every work cycle whose machine is known."""
-    return latest_versions(measurements(spark, folder)).where(F.col(MACHINE).isNotNull())
+def cycles(spark: SparkSession, folder: str, with_machine: bool = True) -> DataFrame:
+    """The latest version of every work cycle; by default, of those with a machine number."""
+    latest = latest_versions(measurements(spark, folder))
+    return latest.where(F.col(MACHINE).isNotNull()) if with_machine else latest
 
 
 def start_of(seconds: int, time: str) -> Column:

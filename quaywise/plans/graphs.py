@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywise.functions.columns import TIMERS
+from quaywise.operators.components import strong_components
 from quaywise.operators.graph import Graph
 from quaywise.operators.rows import limit_per_key, top_k
 from quaywise.plans.measurements import MACHINE, measurements
@@ -411,3 +412,25 @@ SELECT t.pos, t.id, p.name, t.pagerank, coalesce(in_degree, 0) AS in_degree,
 FROM top t JOIN people p ON p.id = t.id LEFT JOIN recv ON recv.dst = t.id
 ORDER BY t.pos
 """
+
+
+def relief_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines that hand work round in circles: each relieves the next until the work comes back.
+
+    A circle is named by its smallest machine number; a machine that is in none forms one of its own.
+    """
+    graph = machine_graph(spark, folder)
+    relieves = Graph(graph.vertices, graph.edges_where("rel = 'relieves'")).usable_edges()
+    circles = strong_components(relieves.select(F.col("src").alias("a"), F.col("dst").alias("b"))).toDF("id", "circle_id")
+    found = graph.vertices.select("id").join(circles, "id", "left").withColumn("circle_id", F.coalesce("circle_id", "id"))
+    sizes = found.groupBy("circle_id").agg(F.count(F.lit(1)).alias("n_machines"))
+    return found.join(sizes, "circle_id").select(F.col("id").alias("machine_no"), "circle_id", "n_machines")
+
+
+RELIEF_CIRCLES_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM machine_links WHERE rel = 'relieves'
+  AND src IN (SELECT machine_no FROM machines) AND dst IN (SELECT machine_no FROM machines)),
+r AS (SELECT machine_no AS a, machine_no AS b FROM machines UNION SELECT r.a, e.dst FROM r JOIN e ON e.src = r.b)
+SELECT x.a AS machine_no, min(x.b) AS circle_id, count(*) AS n_machines
+FROM r x JOIN r y ON x.a = y.b AND x.b = y.a GROUP BY x.a
+"""

@@ -8,7 +8,8 @@ from datetime import datetime
 
 import pytest
 
-from quaywise.plans import catalog, cycles, people
+from quaywise.operators import components
+from quaywise.plans import catalog, cycles, graphs, people
 from quaywise.streaming import links
 from tests.compare import assert_same, normalised
 
@@ -18,6 +19,8 @@ CASES = [
     (cycles.machine_stand_ins, cycles.MACHINE_STAND_INS_SQL),
     (people.colleague_groups, people.COLLEAGUE_GROUPS_SQL),
     (people.follow_suggestions, people.FOLLOW_SUGGESTIONS_SQL),
+    (people.contact_closeness, people.CONTACT_CLOSENESS_SQL),
+    (graphs.relief_circles, graphs.RELIEF_CIRCLES_SQL),
     (catalog.classify_catalog_tables, catalog.CLASSIFY_CATALOG_TABLES_SQL),
     (links.machine_daily_links, links.MACHINE_DAILY_LINKS_SQL),
 ]
@@ -63,3 +66,21 @@ def test_network_scores_every_other_part(spark, small_dir):
     others = parts.where("p_type is null or p_type not in ('ECONOMY', 'STANDARD')").where("p_size is not null and p_retailprice is not null")
     rows = found.collect()
     assert len(rows) == others.count() > 0 and all(abs(r.out1) < 10 and abs(r.out2) < 10 for r in rows)
+
+
+@pytest.mark.parametrize("hub_links", [20, 10_000])
+def test_core_numbers_match_peeling(spark, small_dir, monkeypatch, hub_links):
+    monkeypatch.setattr(components, "HUB_LINKS", hub_links)
+    known = {r.id: set() for r in spark.read.parquet(os.path.join(small_dir, "people.parquet")).collect()}
+    for r in spark.read.parquet(os.path.join(small_dir, "relations.parquet")).collect():
+        if r.src != r.dst and r.src in known and r.dst in known:
+            known[r.src].add(r.dst)
+            known[r.dst].add(r.src)
+    expected, left, k = {}, dict(known), 0
+    while left:
+        k = max(k, min(len(c & left.keys()) for c in left.values()))
+        gone = [p for p, c in left.items() if len(c & left.keys()) <= k]
+        expected |= dict.fromkeys(gone, k)
+        left = {p: c for p, c in left.items() if p not in gone}
+    found = people.people_core(spark, small_dir).collect()
+    assert {r.id: (r.core_number, r.in_core) for r in found} == {p: (c, c == k) for p, c in expected.items()} and len(found) == len(expected)
