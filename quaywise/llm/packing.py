@@ -43,16 +43,16 @@ class _Packer:
         """Full sequences, for as long as there is choice; with ``last``, until nothing waits."""
         limit = np.array([self.limits.tokens, self.limits.segments, self.limits.loss_tokens], float)
         need = np.array([[len(p[2]) // 4, 1, p[3]] for p in self.pieces], float).reshape(-1, 3)
-        waits = np.ones(len(need), bool)
+        share, waits = need / limit, np.ones(len(need), bool)
         left_over = 0 if last else WAITING // 2
         n = len(need)
         while n > left_over:
             left, offset, segment = limit.copy(), 0, 0
             while n:
-                fits = waits & (need <= left).all(axis=1)
+                fits = waits & (need[:, 0] <= left[0]) & (need[:, 2] <= left[2]) if left[1] >= 1 else np.zeros(1, bool)
                 if fits.any():
-                    score = np.where(fits, (need / limit) @ (left / limit), -1.0)
-                    i = int(score.argmax())
+                    some = np.flatnonzero(fits)
+                    i = int(some[(share[some] @ (left / limit)).argmax()])
                     waits[i] = False
                     n -= 1
                     piece = self.pieces[i]
@@ -67,6 +67,7 @@ class _Packer:
                     piece = (row, start, ids[: 4 * cut], part)
                     self.pieces[i] = (row, start + cut, ids[4 * cut :], loss - part)
                     need[i] = [need[i, 0] - cut, 1, loss - part]
+                    share[i] = need[i] / limit
                 else:
                     break
                 size = len(piece[2]) // 4
@@ -95,7 +96,7 @@ def pack(examples: DataFrame, ids: str = "ids", loss_tokens: str | None = None,
     """Pack every example into sequences; one row per piece of an example.
 
     ``ids`` holds little-endian 32-bit token ids. ``loss_tokens`` counts an example's loss-bearing tokens, taken
-    to come first; without it all bear loss. Longer examples than a sequence are cut; so is a waiting one when a
+    to come first, and at most as many as the example has; without it all bear loss. Longer examples than a sequence are cut; so is a waiting one when a
     gap of more than ``cut_above`` tokens is left that no whole one fits. Every id lands in exactly one piece.
 
     The other columns stay, followed by ``start`` (first id's place in the example), ``length``, ``sequence_id``,
@@ -116,7 +117,8 @@ def pack(examples: DataFrame, ids: str = "ids", loss_tokens: str | None = None,
             columns = [batch.column(c).to_pylist() for c in kept]
             losses, values = batch.column("__loss").to_pylist(), batch.column("__ids")
             for i, loss in enumerate(losses):
-                yield from packer.add(tuple(c[i] for c in columns), values[i].as_py(), int(loss or 0))
+                ids = values[i].as_py()
+                yield from packer.add(tuple(c[i] for c in columns), ids, min(max(loss or 0, 0), len(ids) // 4))
                 if len(packer.pieces) >= WAITING:
                     yield from packer.fill(last=False)
         yield from packer.fill(last=True)

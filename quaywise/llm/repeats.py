@@ -276,31 +276,44 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[heads].tolist(), np.append(reach[heads[1:] - 1], reach[-1]).tolist(), strict=True))
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str = "removed", kept: str = "kept") -> DataFrame:
+def without_repeats(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str = "removed", kept: str = "kept", characters: bool = False
+) -> DataFrame:
     """Add ``removed`` (the byte ranges that repeat, in order) and ``kept`` (the remaining bytes) to every row.
 
     Texts are taken as UTF-8 bytes; null counts as empty. Strings are judged on the input, whatever else is removed.
+    With ``characters``, ``kept`` is a string: characters that a range leaves incomplete are gone too, and null stays null.
     Keys should be unique. Repeated rows stay and lose the same ranges. Rows with a null key are kept whole. Columns
-    already named so are replaced.
+    already named so are replaced; ``kept`` may be the text's own name.
     """
     names = [c for c in docs.columns if c not in (removed, kept)]
     ranges = stored(repeated_passages(docs, key, text), "repeats")
     ranges = ranges.groupBy(F.col(key).alias("__key")).agg(F.collect_list(F.struct("start", "end")).alias("__ranges"))
-    rows = docs.select(*(F.col(f"`{c}`") for c in names)).join(ranges, F.col(key) == F.col("__key"), "left").drop("__key")
+    read = [F.col(f"`{c}`") for c in names]
+    rows = docs.select(*read, F.col(f"`{text}`").alias("__text")) if kept == text else docs.select(*read)
+    source = "__text" if kept == text else text
+    rows = rows.join(ranges, F.col(f"`{key}`") == F.col("__key"), "left").drop("__key")
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+    def rest_of(data: bytes, gone: list[tuple[int, int]]) -> bytes | str:
+        edges = [0, *(e for r in gone for e in r), len(data)]
+        parts = (data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+        return "".join(p.decode(errors="ignore") for p in parts) if characters else b"".join(parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            spans, rest = [], []
-            for value, some in zip(batch.column(text), batch.column("__ranges"), strict=True):
-                data, gone = (value.as_py() or "").encode(), []
-                if some.is_valid:
-                    gone = merged(some.values.field("start").to_numpy(), some.values.field("end").to_numpy())
-                edges = [0, *(e for r in gone for e in r), len(data)]
-                rest.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                spans.append([{"start": a, "end": b} for a, b in gone])
-            yield pa.record_batch([*batch.columns[:-1], pa.array(spans, kind), pa.array(rest, pa.binary())], [*names, removed, kept])
+            # Slices bound the memory that the remaining texts take.
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                spans, rest = [], []
+                for value, some in zip(part.column(source), part.column("__ranges"), strict=True):
+                    gone = merged(some.values.field("start").to_numpy(), some.values.field("end").to_numpy()) if some.is_valid else []
+                    value = value.as_py()
+                    rest.append(None if characters and value is None else rest_of((value or "").encode(), gone))
+                    spans.append([{"start": a, "end": b} for a, b in gone])
+                columns = [*(part.column(c) for c in names), pa.array(spans, kind), pa.array(rest, pa.string() if characters else pa.binary())]
+                yield pa.record_batch(columns, [*names, removed, kept])
 
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
-    added = [T.StructField(removed, T.ArrayType(span)), T.StructField(kept, T.BinaryType())]
+    added = [T.StructField(removed, T.ArrayType(span)), T.StructField(kept, T.StringType() if characters else T.BinaryType())]
     return rows.mapInArrow(cut, T.StructType([*(docs.schema[c] for c in names), *added]))

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,17 +57,18 @@ class _Remembered(dict):
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with a byte-level ``tokenizers`` file.
 
-    Strings of special tokens inside a text are ordinary text, and no special tokens are added.
+    The ids are those of ``Tokenizer.encode`` without added special tokens. It knows the file's own tokens (such as an end
+    mark) inside a text, so texts with one of them are left to it.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.own_tokens = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # What the tokenizer makes of white space before a word, of capitals, accents and marks: asked once.
-        self.before = {space: self._words(f"{space}a") for space in ("", " ", "\n")}
+        self.before = {space: self._before(space) for space in ("", " ", "\n")}
         self.lowers = self._words("A")[0] == self._words("a")[0]
         self.accents = str.maketrans({c: self._words(c)[0] for c in _ACCENTED})
         self.marks = {mark: self._ids(self._words(mark)) for mark in (".", ",")}
@@ -82,15 +83,26 @@ class WordEncoder:
     def _ids(self, words: list[str]) -> bytes:
         return array("I", [t.id for word in words for t in self.model.tokenize(word)]).tobytes()
 
+    def _before(self, space: str) -> tuple[bytes, str]:
+        """Ids of white space before a word, and what of it becomes part of the word."""
+        *apart, joined = self._words(f"{space}a")
+        return self._ids(apart), joined[:-1]
+
     def _piece_ids(self, piece: str) -> bytes:
         if plain := _PLAIN_WORD.fullmatch(piece):
             space, letters = plain.groups()
-            letters = (letters.lower() if self.lowers else letters).translate(self.accents)
-            *apart, joined = self.before[space]
-            return self._ids([*apart, joined[:-1] + letters])
+            if self.lowers:
+                letters = letters.lower()
+            if not letters.isascii():
+                letters = letters.translate(self.accents)
+            apart, joined = self.before[space]
+            return apart + array("I", [t.id for t in self.model.tokenize(joined + letters)]).tobytes()
         return self._ids(self._words(piece))
 
     def encode(self, text: str) -> bytes:
+        for token in self.own_tokens:
+            if token in text:
+                return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         spaced = text.replace("\n", " ")
         if text and " ".join(spaced.split()) == spaced:
             # Single spaces and line ends only, none of them outside.
@@ -127,8 +139,3 @@ def with_token_ids(df: DataFrame, text: str, tokenizer: str, end_id: int | None
 
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(to, T.BinaryType(), False)])
     return df.select(*(F.col(f"`{c}`") for c in [*kept, text])).mapInArrow(encode, schema)
-
-
-def id_count(ids: str) -> Column:
-    """How many ids a binary column of 32-bit ids holds."""
-    return F.expr(f"octet_length({ids}) div 4")

@@ -41,6 +41,20 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch_dir):
     assert left.agg(F.sum("length")).first()[0] > 1000
 
 
+def test_stages_take_no_rows_and_very_long_texts(spark, scratch_dir):
+    rng = random.Random(8)
+    labelled = [(k, text(rng, k % 4 == 0)) for k in range(400)]
+    spark.createDataFrame([(k, int(k % 4 == 0)) for k, _ in labelled], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame(labelled, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    long = " ".join(text(rng, False) for _ in range(4000))
+    for rows in ([], [(1, long), (2, None)]):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, scratch_dir), "stage")
+        assert {r.doc_id for r in docs.select("doc_id").collect()} == {k for k, _ in rows}
+
+
 def test_only_characters_that_a_cut_leaves_incomplete_go(spark, scratch_dir):
     # Made up for the test: replacement characters that the text itself has, and a cut through the first bytes of é and è.
     passage = "The same words stand in both of these two texts, sixty bytes."

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quaywise.llm.jobs import pack_documents
 from quaywise.llm.packing import Limits, pack
@@ -17,17 +18,18 @@ from quaywise.llm.token_files import pack_ids, read_token_files, unpack_ids, wri
 from quaywise.llm.tokens import WordEncoder, with_token_ids
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-ENCODERS = {f: WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], f)) for f in FILES}
+PATHS = {f: os.path.join(os.environ["TOKENIZER_DIR"], f) for f in FILES}
+ENCODERS = {f: (WordEncoder(path), Tokenizer.from_file(path)) for f, path in PATHS.items()}
 # Made up: white space, marks and control strings in odd places.
-PARTS = ["word", "Straße,", "ÀÉÎõü.", "end.\nStart", "it", ".", ",", "Word's", " ", "  ", "\n", "\t", " ", "　", "\x1c", "!?", "'s", "́", "Σ", "日本", "12", "<|endoftext|>", "é"]
+PARTS = ["word", "Straße,", "ÀÉÎõü.", "end.\nStart", "it", ".", ",", "Word's", " ", "  ", "\n", "\t", " ", "　", "\x1c", "!?", "'s", "́", "Σ", "日本", "12", "<|endoftext|>", "<|startoftext|>", "é"]
 
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=400, deadline=None)
 @given(st.one_of(st.text(), st.lists(st.sampled_from(PARTS)).map("".join)))
 def test_words_give_the_ids_of_the_whole_text(name, text):
-    encoder = ENCODERS[name]
-    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder, tokenizer = ENCODERS[name]
+    whole = tokenizer.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
 
@@ -62,7 +64,7 @@ def test_token_files_of_no_rows(spark, scratch_dir):
 
 
 def test_documents_are_packed_whole_and_tight(spark):
-    docs = documents(spark).where("doc_id < 302 or doc_id is null")
+    docs = documents(spark).where("doc_id < 302 or doc_id is null").unionByName(documents(spark).where("doc_id = 302").limit(1)).coalesce(3)
     pieces = pack_documents(docs).collect()
     ids = {r.doc_id: bytes(r.ids) for r in with_token_ids(docs, "text", FILES[0], end_id=2).collect()}
     by_doc, by_sequence = {}, {}
@@ -89,7 +91,9 @@ def test_every_limit_holds(spark):
     rng = np.random.default_rng(5)
     sizes = rng.integers(1, 60, 2000)
     rows = [(k, bytes(4 * int(n)), int(rng.integers(0, n + 1)), "x") for k, n in enumerate(sizes)]
-    examples = spark.createDataFrame(rows, "id int, ids binary, loss int, start string").repartition(2)
+    # More loss-bearing tokens than an example has are as many as it has.
+    asked = [(k, ids, 100_000 if loss == len(ids) // 4 else loss, c) for k, ids, loss, c in rows]
+    examples = spark.createDataFrame(asked, "id int, ids binary, loss int, start string").repartition(2)
     limits = Limits(tokens=100, segments=4, loss_tokens=60)
     found = pack(examples, loss_tokens="loss", limits=limits).groupBy("sequence_id").agg(
         F.sum("length").alias("tokens"), F.count("*").alias("segments"), F.sum("loss_tokens").alias("loss")
