@@ -5,7 +5,7 @@ Every stage takes (spark, docs, folder) and returns documents with their columns
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywise.llm.jobs import TOXIC, contaminated, near_duplicate_groups, pack_documents, with_toxicity_of
@@ -21,7 +21,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near-duplicates, once. Rows without an id stay."""
+    """Keep the smallest ``doc_id`` of each group of near-duplicates, once. Rows without an id stay.
+
+    All null, empty and blank texts are one group.
+    """
     groups = near_duplicate_groups(docs.where("doc_id is not null"))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__first")).distinct()
     kept = docs.join(first, F.col("doc_id") == F.col("__first")).drop("__first").dropDuplicates(["doc_id"])
@@ -30,34 +33,20 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut 50-byte strings that an earlier document has. Characters that a cut leaves incomplete go too; null texts stay null."""
-    left, cut = without_repeats(docs, removed="__removed", kept="__kept"), F.size("__removed") > 0
-    left = left.withColumn("text", F.when(cut, whole_characters("text", "__removed")).otherwise(F.col("text")))
+    left, cut = without_repeats(docs, removed="__removed", kept="text", characters=True), F.size("__removed") > 0
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return left.select(*docs.columns)
 
 
-def whole_characters(text: str, removed: str) -> Column:
-    """The text without some ranges of its UTF-8 bytes, nor the characters that these leave incomplete."""
-
-    def cut(value: str | None, ranges: list) -> str | None:
-        if value is None or not ranges:
-            return value
-        data = value.encode()
-        edges = [0, *(e for r in ranges for e in (r["start"], r["end"])), len(data)]
-        return "".join(data[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2], strict=True))
-
-    return F.udf(cut, "string")(text, removed)
-
-
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which a twentieth or more are benchmark passages."""
+    """Drop documents of which a twentieth or more are benchmark passages. Null and empty texts have none and stay."""
     found = contaminated(docs, read_table(spark, folder, "benchmark")).where("contaminated").select(F.col("doc_id").alias("__found")).distinct()
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("__found")), "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into sequences of 4096 tokens."""
+    """Pack what is left into sequences of 4096 tokens. Null and empty texts take their end mark only."""
     return pack_documents(docs)
 
 
