@@ -99,6 +99,11 @@ class WordEncoder:
             return apart + array("I", [t.id for t in self.model.tokenize(joined + letters)]).tobytes()
         return self._ids(self._words(piece))
 
+    def forget_rare_words(self) -> None:
+        """Free the memory of words that have not come up lately."""
+        for remembered in (self.other, self.after_space):
+            remembered.set_aside = {}
+
     def encode(self, text: str) -> bytes:
         for token in self.own_tokens:
             if token in text:
@@ -136,6 +141,8 @@ def with_token_ids(df: DataFrame, text: str, tokenizer: str, end_id: int | None
                 part = batch.slice(start, 512)
                 ids = [encoder.encode(x or "") + end for x in part.column(text).to_pylist()]
                 yield pa.record_batch([*(part.column(c) for c in kept), pa.array(ids, pa.binary())], [*kept, to])
+        # The worker may go on with quite other tasks.
+        encoder.forget_rare_words()
 
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(to, T.BinaryType(), False)])
     return df.select(*(F.col(f"`{c}`") for c in [*kept, text])).mapInArrow(encode, schema)
