@@ -125,77 +125,73 @@ def squared_loss(df: DataFrame, model: MlpModel, feature_cols: Sequence[str], la
     return df.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(err).alias("loss"))
 
 
-def _gradient_schema(n_params: int) -> T.StructType:
-    return T.StructType(
-        [T.StructField("n", T.DoubleType()), T.StructField("loss", T.DoubleType())]
-        + [T.StructField(f"g{i}", T.DoubleType()) for i in range(n_params)]
-    )
-
-
-def _partition_gradients(w1, b1, w2, b2, n_in):
-    """A ``mapInArrow`` function emitting one row of unnormalised gradient sums per partition."""
-    n_params = w1.size + b1.size + w2.size + b2.size
+def _gradient_sums(networks: list[list[np.ndarray]], n_in: int):
+    """A ``mapInArrow`` function emitting one row per partition: each network's summed loss, then its summed gradients."""
 
     def run(batches):
-        n = 0.0
-        loss = 0.0
-        g_w1 = np.zeros_like(w1)
-        g_b1 = np.zeros_like(b1)
-        g_w2 = np.zeros_like(w2)
-        g_b2 = np.zeros_like(b2)
+        sums = [[np.zeros(1), *(np.zeros_like(p) for p in network)] for network in networks]
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(n_in)])
             y = batch.column(n_in).to_numpy(zero_copy_only=False).reshape(-1, 1)
-            z = x @ w1 + b1
-            h = np.maximum(z, 0.0)
-            o = h @ w2 + b2
-            diff = o - y
-            loss += float(np.sum(diff * diff))
-            n += x.shape[0]
-            g = 2.0 * diff
-            g_w2 += h.T @ g
-            g_b2 += g.sum(axis=0)
-            back = (g @ w2.T) * (z > 0)
-            g_w1 += x.T @ back
-            g_b1 += back.sum(axis=0)
-        flat = np.concatenate([g_w1.ravel(), g_b1.ravel(), g_w2.ravel(), g_b2.ravel()])
-        cols = {"n": [n], "loss": [loss]}
-        cols.update({f"g{i}": [float(flat[i])] for i in range(n_params)})
-        yield pa.RecordBatch.from_pydict(cols)
+            # A network that diverges ends in infinite or undefined sums, which the caller checks.
+            with np.errstate(over="ignore", invalid="ignore"):
+                for (w1, b1, w2, b2), (loss, g_w1, g_b1, g_w2, g_b2) in zip(networks, sums):
+                    z = x @ w1 + b1
+                    h = np.maximum(z, 0.0)
+                    diff = h @ w2 + b2 - y
+                    loss += np.sum(diff * diff)
+                    g = 2.0 * diff
+                    g_w2 += h.T @ g
+                    g_b2 += g.sum(axis=0)
+                    back = (g @ w2.T) * (z > 0)
+                    g_w1 += x.T @ back
+                    g_b1 += back.sum(axis=0)
+        flat = np.concatenate([part.ravel() for own in sums for part in own])
+        yield pa.record_batch([pa.array([flat], pa.list_(pa.float64()))], ["sums"])
 
     return run
 
 
-def fit_mlp(
+def _total_sums(rows: DataFrame, networks: list[list[np.ndarray]]) -> list[tuple[float, list[np.ndarray]]]:
+    """Each network's loss and gradients summed over all rows, whose last column is the label."""
+    # One short row per partition, that is per half a million training rows, reaches the driver.
+    got = np.array([r.sums for r in rows.mapInArrow(_gradient_sums(networks, len(rows.columns) - 1), "sums array<double>").collect()])
+    total = np.array([math.fsum(c) if np.abs(c).max() < 1e300 else math.inf for c in got.T])
+    out = []
+    for network in networks:
+        loss, *parts = np.split(total[: 1 + sum(p.size for p in network)], np.cumsum([1, *(p.size for p in network[:-1])]))
+        total = total[1 + sum(p.size for p in network) :]
+        out.append((float(loss[0]), [g.reshape(p.shape) for g, p in zip(parts, network)]))
+    return out
+
+
+def _parameters(model: MlpModel) -> list[np.ndarray]:
+    return [np.array(p, dtype=np.float64) for p in (model.w1, model.b1, model.w2, model.b2)]
+
+
+def fit_networks(
     df: DataFrame,
     feature_cols: Sequence[str],
     label_col: str,
-    hidden: int = 10,
-    outputs: int = 2,
+    starts: Sequence[MlpModel],
+    learning_rates: Sequence[float],
     steps: int = 100,
-    learning_rate: float = 0.05,
-    seed: int | None = 42,
-    init: MlpModel | None = None,
     standardize: bool = False,
     partitions: int | None = None,
-) -> MlpModel:
-    """Train by ``steps`` full-batch gradient steps; returns a new model.
+) -> list[MlpModel]:
+    """Train several networks over the same rows, all in one pass per step.
 
-    ``init`` gives the starting weights (seeded standard normal draws
-    otherwise). With ``standardize`` the inputs are centred and scaled by
-    their mean and population standard deviation, which the model keeps and
-    applies when scoring. Raises :class:`DivergedError` on a non-finite loss.
+    Each start has its own learning rate. A network whose loss stops being finite is trained no further; that loss is its last.
     """
-    n_in = len(feature_cols)
-    model = init or random_weights(seed, n_in, hidden, outputs)
     rows = df.select(*[F.col(c).cast("double") for c in feature_cols], F.col(label_col).cast("double"))
+    models = list(starts)
     if standardize:
         mean, std, n_known = standardization(rows, feature_cols)
-        model = replace(model, mean=mean, std=std)
+        models = [replace(m, mean=mean, std=std) for m in models]
     scaled = rows.select(
-        *[x.alias(f"x{i}") for i, x in enumerate(model.scaled([F.col(c) for c in feature_cols]))],
+        *[x.alias(f"x{i}") for i, x in enumerate(models[0].scaled([F.col(c) for c in feature_cols]))],
         F.col(label_col).alias("y"),
     )
     n_rows = n_known if standardize else scaled.count()
@@ -204,38 +200,61 @@ def fit_mlp(
     parts = partitions or math.ceil(n_rows / ROWS_PER_PARTITION)
     cached = scaled.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
-
-    w1 = np.array(model.w1, dtype=np.float64)
-    b1 = np.array(model.b1, dtype=np.float64)
-    w2 = np.array(model.w2, dtype=np.float64)
-    b2 = np.array(model.b2, dtype=np.float64)
-    n_params = w1.size + b1.size + w2.size + b2.size
-    schema = _gradient_schema(n_params)
-    losses = []
+    networks, losses = [_parameters(m) for m in models], [[] for _ in models]
+    going = list(range(len(models)))
     try:
         for step in range(steps + 1):
-            fn = _partition_gradients(w1, b1, w2, b2, n_in)
-            # One short row per partition, that is per half a million training rows, reaches the driver.
-            got = cached.mapInArrow(fn, schema).collect()
-            sums = {c: math.fsum(r[c] for r in got) for c in schema.fieldNames()}
-            loss = sums["loss"] / n_rows
-            if not math.isfinite(loss):
-                raise DivergedError(f"loss is {loss} before step {step + 1}")
-            losses.append(loss)
-            if step == steps:
+            for k, (loss, gradients) in zip(going, _total_sums(cached, [networks[k] for k in going])):
+                losses[k].append(loss / n_rows)
+                if step < steps and math.isfinite(loss):
+                    networks[k] = [p - learning_rates[k] * (g / n_rows) for p, g in zip(networks[k], gradients)]
+            going = [k for k in going if math.isfinite(losses[k][-1])]
+            if not going:
                 break
-            grad = np.array([sums[f"g{i}"] for i in range(n_params)]) / n_rows
-            sizes = [w1.size, b1.size, w2.size, b2.size]
-            pieces = np.split(grad, np.cumsum(sizes)[:-1])
-            w1 = w1 - learning_rate * pieces[0].reshape(w1.shape)
-            b1 = b1 - learning_rate * pieces[1]
-            w2 = w2 - learning_rate * pieces[2].reshape(w2.shape)
-            b2 = b2 - learning_rate * pieces[3]
     finally:
         cached.unpersist()
-    return replace(
-        model, w1=_tup(w1), b1=tuple(float(x) for x in b1), w2=_tup(w2), b2=tuple(float(x) for x in b2), losses=tuple(losses)
-    )
+    return [
+        replace(m, w1=_tup(w1), b1=tuple(b1.tolist()), w2=_tup(w2), b2=tuple(b2.tolist()), losses=tuple(own))
+        for m, (w1, b1, w2, b2), own in zip(models, networks, losses)
+    ]
+
+
+def fit_mlp(
+    df: DataFrame,
+    feature_cols: Sequence[str],
+    label_col: str,
+    hidden: int = 10,
+    outputs: int = 2,
+    steps: int = 100,
+    learning_rate: float = 0.05,
+    seed: int | None = 42,
+    init: MlpModel | None = None,
+    standardize: bool = False,
+    partitions: int | None = None,
+) -> MlpModel:
+    """Train by ``steps`` full-batch gradient steps; returns a new model.
+
+    ``init`` gives the starting weights (seeded standard normal draws
+    otherwise). With ``standardize`` the inputs are centred and scaled by
+    their mean and population standard deviation, which the model keeps and
+    applies when scoring. Raises :class:`DivergedError` on a non-finite loss.
+    """
+    start = init or random_weights(seed, len(feature_cols), hidden, outputs)
+    (model,) = fit_networks(df, feature_cols, label_col, [start], [learning_rate], steps, standardize, partitions)
+    if not math.isfinite(model.losses[-1]):
+        raise DivergedError(f"loss is {model.losses[-1]} after {len(model.losses) - 1} steps")
+    return model
+
+
+def mean_losses(df: DataFrame, models: Sequence[MlpModel], feature_cols: Sequence[str], label_col: str) -> list[float | None]:
+    """The loss of several models with the same input statistics, in one pass; None where it is not finite or there are no rows."""
+    inputs = [x.cast("double").alias(f"x{i}") for i, x in enumerate(models[0].scaled([F.col(c) for c in feature_cols]))]
+    rows = df.select(*inputs, F.col(label_col).cast("double").alias("y"))
+    n_rows = rows.count()
+    if n_rows == 0:
+        return [None] * len(models)
+    found = [loss / n_rows for loss, _ in _total_sums(rows, [_parameters(m) for m in models])]
+    return [loss if math.isfinite(loss) else None for loss in found]
 
 
 def loss_history(spark, model: MlpModel) -> DataFrame:

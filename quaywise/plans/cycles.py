@@ -1,4 +1,4 @@
-"""Jobs over work cycles: unusual timers, working sessions, and machines that work alike.
+"""Jobs over work cycles: unusual timers, working sessions, machines that work alike, and rules for kinds of machine.
 
 Each job takes the latest delivered version of every cycle. The ``*_SQL`` constants state the same results as SQL.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywise.functions.columns import TIMERS, finite, usable
+from quaywise.operators.rules import fit_rules
 from quaywise.plans.loading import MEASUREMENT_UPSERT_SQL, latest_versions
 from quaywise.plans.measurements import MACHINE, measurements
 from quaywise.session import materialize
@@ -56,6 +57,18 @@ def cycle_timer_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return spread.select("qtf_id", "feature", MACHINE, "hour_start", "value", "n_values", "median", "abs_deviation")
 
 
+def machine_kind_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Limits on single timers that tell the kinds of machine apart, as a tree of up to seven splits.
+
+    Counts the latest version of each cycle whose four timers are finite and not negative, if its machine number is written as
+    in the machine table. If that table names a machine twice, its first kind in order counts.
+    """
+    valid = reduce(Column.__and__, (finite(c) & usable(c) for c in TIMERS))
+    kinds = read_table(spark, folder, "machines").groupBy(F.col("machine_no").alias(MACHINE)).agg(F.min("kind").alias("kind"))
+    rules = fit_rules(cycles(spark, folder).where(valid).join(kinds, MACHINE), TIMERS, "kind")
+    return rules.withColumnsRenamed({"n_rows": "n_cycles", "target": "kind", "n_target": "n_kind"})
+
+
 _CYCLES_SQL = f"SELECT * FROM ({MEASUREMENT_UPSERT_SQL}) WHERE qtf_qcno IS NOT NULL"
 
 CYCLE_TIMER_OUTLIERS_SQL = f"""

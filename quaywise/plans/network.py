@@ -8,6 +8,9 @@ which the model keeps and applies to the cases it scores.
 
 from __future__ import annotations
 
+import math
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +18,29 @@ from quaywise.functions.columns import finite
 from quaywise.operators.mlp import (
     MlpModel,
     fit_mlp,
+    fit_networks,
     fixed_weights,
     loss_history,
+    mean_losses,
     random_weights,
     squared_loss,
     standardization,
+    weights_table,
 )
 from quaywise.operators.rows import limit_per_key
+from quaywise.operators.split import keyed_split
 from quaywise.plans.measurements import MACHINE, MACHINE_LABELS, labeled_rows, measurements
+from quaywise.sources.stored import new_folder
 from quaywise.sources.tables import read_table
 
 INPUTS = ["qtf_x1", "qtf_x2"]
 STEPS = 100
 LEARNING_RATE = 0.05
+#: Hidden units and learning rates that the settings search tries, each with each.
+HIDDEN_SIZES = (5, 10, 20)
+LEARNING_RATES = (0.01, 0.05, 0.2)
+#: A timer that failed to stop shows this value.
+STUCK_TIMER = 99999.0
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +64,6 @@ def mlp_dense_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sin_cos_sql(expr_x1: str, expr_x2: str) -> tuple[list[str], list[str]]:
-    import math
-
     hidden = [
         f"greatest({expr_x1} * {math.sin(j + 1)!r} + {expr_x2} * {math.sin(10 + j + 1)!r} + 0.1, 0.0)"
         for j in range(10)
@@ -137,15 +148,50 @@ def mlp_fixed_init_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_cases(train_fixed(spark, folder), read_table(spark, folder, "score_cases"))
 
 
-def mlp_machine_scores(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """Train from seeded random weights on standardised inputs, then score every case."""
+def keep_model(spark: SparkSession, model: MlpModel, root: str) -> None:
+    """Write a model as tables under ``root``: ``weights`` with the statistics that scale its inputs, and ``losses`` by step."""
+    weights_table(spark, model).coalesce(1).write.parquet(f"{root}/weights")
+    loss_history(spark, model).coalesce(1).write.parquet(f"{root}/losses")
+
+
+def mlp_machine_scores(spark: SparkSession, folder: str, seed: int = 42, root: str | None = None) -> DataFrame:
+    """Train from seeded random weights on standardised inputs, then score every case.
+
+    The model and its losses are kept as tables under ``root``; without it they last as long as the application.
+    """
     rows = training_rows(spark, folder)
     model = fit_mlp(
         rows, INPUTS, "label", steps=STEPS, learning_rate=LEARNING_RATE, init=random_weights(seed), standardize=True
     )
+    keep_model(spark, model, root or new_folder(spark, "machine-network"))
     return score_cases(model, read_table(spark, folder, "score_cases"))
 
 
+def network_settings_search(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Losses of the network for each hidden size and learning rate; ``chosen`` marks the smallest on held-out cycles.
+
+    Three fifths of the W101 and W102 cycles, by a hash of their id, are for training. All settings are trained in the same
+    pass over them. The chosen network is kept under ``root``, as by :func:`mlp_machine_scores`. Losses that are not finite
+    are null, and no network is chosen if all are.
+    """
+    rows = labeled_rows(measurements(spark, folder).select("qtf_id", MACHINE, *INPUTS), MACHINE_LABELS)
+    for c in INPUTS:
+        rows = rows.where((F.col(c) >= 0) & (F.col(c) < STUCK_TIMER))
+    rows = keyed_split(rows, ["qtf_id"])
+    settings = list(product(HIDDEN_SIZES, LEARNING_RATES))
+    starts = [fixed_weights(hidden=h) for h, _ in settings]
+    models = fit_networks(rows.where("side = 'train'"), INPUTS, "label", starts, [r for _, r in settings], STEPS, standardize=True)
+    table = []
+    for (h, rate), model, test in zip(settings, models, mean_losses(rows.where("side = 'test'"), models, INPUTS, "label")):
+        train = model.losses[-1]
+        table.append((h, rate, *((train, test) if math.isfinite(train) and test is not None else (None, None))))
+    best = min((k for k, r in enumerate(table) if r[3] is not None), key=lambda k: (table[k][3], *settings[k]), default=None)
+    if best is not None:
+        keep_model(spark, models[best], root or new_folder(spark, "chosen-network"))
+    found = [(*r, k == best) for k, r in enumerate(table)]
+    return spark.createDataFrame(found, "hidden long, learning_rate double, train_loss double, test_loss double, chosen boolean")
+
+
 def train_on_sample(spark: SparkSession, folder: str, per_machine: int = 10, seed: int | None = None) -> MlpModel:
     """The network as first written: up to ``per_machine`` rows of W101 and of W102,
     unscaled inputs, unseeded starting weights, 100 steps."""

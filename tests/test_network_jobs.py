@@ -12,9 +12,9 @@ from tests.compare import assert_same, duck_rows
 XOR = [(0.0, 0.0, 0.0), (0.0, 1.0, 1.0), (1.0, 0.0, 1.0), (1.0, 1.0, 0.0)]
 
 
-def _numpy_train(x, y, steps, lr=0.05):
+def _numpy_train(x, y, steps, lr=0.05, hidden=10):
     """Plain full-batch gradient descent on the squared loss, for comparison."""
-    m = fixed_weights()
+    m = fixed_weights(hidden=hidden)
     w1, b1, w2, b2 = (np.array(v, dtype=float) for v in (m.w1, m.b1, m.w2, m.b2))
     y = y.reshape(-1, 1)
     n = len(x)
@@ -85,6 +85,47 @@ def test_machine_scores_beat_constant_output(spark, small_dir):
     assert out.count() == n[0][0]
 
 
+def test_machine_scores_keep_the_model_that_made_them(spark, small_dir, scratch_dir):
+    scores = nw.mlp_machine_scores(spark, small_dir, root=f"{scratch_dir}/kept")
+    kept = {(r.layer, r.row, r.col): r.value for r in spark.read.parquet(f"{scratch_dir}/kept/weights").collect()}
+    mats = {k: np.array([[kept[k, i, j] for j in range(m)] for i in range(n)]) for k, n, m in (("w1", 2, 10), ("b1", 1, 10), ("w2", 10, 2), ("b2", 1, 2), ("mean", 1, 2), ("std", 1, 2))}
+    _, cases = duck_rows(small_dir, "SELECT case_id, qtf_x1, qtf_x2 FROM score_cases WHERE isfinite(qtf_x1) AND isfinite(qtf_x2) ORDER BY 1")
+    x = (np.array([c[1:] for c in cases]) - mats["mean"]) / mats["std"]
+    expected = np.maximum(x @ mats["w1"] + mats["b1"], 0) @ mats["w2"] + mats["b2"]
+    found = scores.orderBy("case_id").collect()
+    assert [r.case_id for r in found] == [c[0] for c in cases]
+    assert np.allclose([(r.out1, r.out2) for r in found], expected, rtol=1e-9, atol=1e-9)
+    assert spark.read.parquet(f"{scratch_dir}/kept/losses").count() == nw.STEPS + 1
+
+
+def test_settings_search_matches_numpy(spark, small_dir, scratch_dir):
+    _, rows = duck_rows(
+        small_dir,
+        """SELECT qtf_x1, qtf_x2, CASE qtf_qcno WHEN 'W101' THEN 0.0 ELSE 1.0 END,
+                  ('0x' || substr(md5('42|' || qtf_id), 1, 8))::BIGINT / 4294967296 < 0.6
+           FROM qc_measurements WHERE qtf_qcno IN ('W101', 'W102') AND qtf_x1 >= 0 AND qtf_x2 >= 0 AND qtf_x1 < 99999 AND qtf_x2 < 99999""",
+    )
+    arr = np.array(rows, dtype=float)
+    train = arr[:, 3] == 1
+    x, y = (arr[:, :2] - arr[train, :2].mean(0)) / arr[train, :2].std(0), arr[:, 2]
+    found = {(r.hidden, r.learning_rate): r for r in nw.network_settings_search(spark, small_dir, root=f"{scratch_dir}/kept").collect()}
+    assert len(found) == 9
+    tests = {}
+    for (hidden, rate), r in found.items():
+        with np.errstate(all="ignore"):
+            losses, (w1, b1, w2, b2) = _numpy_train(x[train], y[train], nw.STEPS, rate, hidden)
+            out = np.maximum(x[~train] @ w1 + b1, 0) @ w2 + b2
+            test = np.mean(np.sum((y[~train, None] - out) ** 2, axis=1))
+        if np.isfinite(losses[-1]) and np.isfinite(test):
+            assert (r.train_loss, r.test_loss) == pytest.approx((losses[-1], test), rel=1e-6)
+            tests[test, hidden, rate] = r
+        else:
+            assert r.train_loss is None and r.test_loss is None
+    assert [k for k, r in found.items() if r.chosen] == [min(tests)[1:]]
+    kept = spark.read.parquet(f"{scratch_dir}/kept/weights")
+    assert kept.where("layer = 'b1'").count() == min(tests)[1] and kept.where("layer = 'mean'").count() == 2
+
+
 CASES = [
     (nw.mlp_dense_layer, nw.MLP_DENSE_LAYER_SQL),
     (nw.mlp_loss, nw.MLP_LOSS_SQL),
