@@ -2,8 +2,9 @@
 
 The standard library's parser streams a page's tags and texts, from which text blocks are made. Each block's ratio of
 text to tags is smoothed over its neighbours with a Gaussian; blocks above a threshold form the content regions. A region's
-container keeps all its blocks, so a one-word paragraph survives between long ones. Menus, notices, adverts, forms, reader
-comments and the like are left out by their tags, roles or class names.
+container keeps its blocks, so a one-word paragraph survives between long ones, but not menus: blocks of links in a row where
+the smoothed ratio is low. Where articles hold most of the text, text beside them is another story. Menus, notices, adverts,
+forms, reader comments and the like are also left out by their tags, roles or class names.
 """
 
 from __future__ import annotations
@@ -53,9 +54,11 @@ OTHER_TEXT = re.compile(
     r"comments?|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|popup|modal|widget|complementary|contentinfo|"
     r"(?:cookies?|consent|privacy)[_-](?:notice|banner|consent|bar|popup)|(?:site|page|main|top|left|right)[_-](?:header|footer|nav|navigation|menu|sidebar)|"
     r"(?:ads?|advert|sponsor|promo)[_-](?:banner|box|container|slot|unit|wrapper)|(?:share|social)[_-](?:buttons?|links|bar)|"
-    r"(?:related|recommended)[_-](?:posts|articles|links|stories)|comments?[_-](?:list|section|area|form)|newsletter[_-](?:signup|form|box))[_-]?\d*",
+    r"(?!has|with|no|show|hide)[a-z]+[_-](?:ads?|comments?)|(?:related|recommended)[_-](?:posts|articles|links|stories)|comments?[_-](?:list|section|area|form)|newsletter[_-](?:signup|form|box))[_-]?\d*",
     re.IGNORECASE,
 )
+#: The same for an article, whose other names may be its topics.
+OTHER_ARTICLE = re.compile(r"(?:(?!has|with|no|show|hide)[a-z]+[_-])?(?:ads?|comments?)|advert\w*|sponsor\w*|reply|related|teaser", re.IGNORECASE)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Standard deviation of the Gaussian, in blocks.
 SPREAD = 1.0
@@ -120,8 +123,8 @@ class BlockParser(HTMLParser):
         names = [n for k, v in attrs if v and k in ("class", "id", "role") for n in v.split()]
         # A heading group inside an article belongs to it.
         apart = tag in APART and not (tag == "header" and self.depth.get("article"))
-        judged = tag not in ("html", "body", "article", "main") and not (tag in HEADINGS and self.depth.get("article"))
-        out = out or apart or (judged and any(OTHER_TEXT.fullmatch(n) for n in names))
+        judged = tag not in ("html", "body", "main") and not (tag in HEADINGS and self.depth.get("article"))
+        out = out or apart or (judged and any((OTHER_ARTICLE if tag == "article" else OTHER_TEXT).fullmatch(n) for n in names))
         if tag in CONTAINERS and not self.depth.get("article") and not self.depth.get("main"):
             self.containers += 1
             container = self.containers
@@ -150,21 +153,23 @@ class BlockParser(HTMLParser):
         return self.blocks
 
 
-def content_containers(blocks: list[Block]) -> set[int]:
+def smoothed_ratios(blocks: list[Block]) -> tuple[np.ndarray, np.ndarray]:
+    """Each block's ratio of text to tags, as it is and smoothed over its neighbours."""
+    ratios = np.array([len(b.text) / b.tags for b in blocks])
+    reach = int(3 * SPREAD)
+    kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
+    # At the ends, the weights of the neighbours that exist count.
+    return ratios, np.convolve(ratios, kernel)[reach:-reach] / np.convolve(np.ones(len(ratios)), kernel)[reach:-reach]
+
+
+def content_containers(blocks: list[Block], ratios: np.ndarray, smooth: np.ndarray, threshold: float) -> set[int]:
     """The containers with a block whose ratio of text to tags reaches the threshold, both its own and the smoothed one.
 
     Where no article or main element holds the text, the smoothed ratio alone decides, and all between two such blocks
     belongs to them, but for containers that are mostly links.
     """
-    ratios = np.array([len(b.text) / b.tags for b in blocks])
-    reach = int(3 * SPREAD)
-    kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
-    # At the ends, the weights of the neighbours that exist count.
-    smooth = np.convolve(ratios, kernel)[reach:-reach] / np.convolve(np.ones(len(ratios)), kernel)[reach:-reach]
     # A menu doesn't become content by standing next to it.
-    level = np.minimum(ratios, smooth)
-    threshold = min(smooth.std(), level.max())
-    kept = {b.container for b, s in zip(blocks, level, strict=True) if s >= threshold}
+    kept = {b.container for b, s in zip(blocks, np.minimum(ratios, smooth), strict=True) if s >= threshold}
     if any(b.inside for b in blocks):
         return kept
     sizes, linked = Counter(), Counter()
@@ -177,15 +182,25 @@ def content_containers(blocks: list[Block]) -> set[int]:
     return {b.container for b in blocks[texts[0] : texts[-1] + 1] if 2 * linked[b.container] <= sizes[b.container]}
 
 
+def content_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of the content regions, without menus in them and stories beside them."""
+    ratios, smooth = smoothed_ratios(blocks)
+    threshold = min(smooth.std(), np.minimum(ratios, smooth).max())
+    containers = content_containers(blocks, ratios, smooth, threshold)
+    links = [2 * b.linked > len(b.text) and s < threshold for b, s in zip(blocks, smooth, strict=True)]
+    # A single link may be a heading or a source.
+    menu = [own and (before or after) for before, own, after in zip([False, *links], links, [*links[1:], False], strict=False)]
+    kept = [b for b, m in zip(blocks, menu, strict=True) if b.container in containers and not m]
+    inside = [b for b in kept if b.inside]
+    return inside if 2 * sum(len(b.text) for b in inside) >= sum(len(b.text) for b in kept) else kept
+
+
 def main_text(html: str | None) -> str:
     """A page's main text: its blocks in page order, two line ends between them; empty if there is none."""
     parser = BlockParser()
     parser.feed(html or "")
     blocks = parser.finish()
-    if not blocks:
-        return ""
-    kept = content_containers(blocks)
-    return "\n\n".join(b.text for b in blocks if b.container in kept)
+    return "\n\n".join(b.text for b in content_blocks(blocks)) if blocks else ""
 
 
 def with_main_text(pages: DataFrame, html: str = "html", to: str = "text") -> DataFrame:

@@ -46,6 +46,24 @@ def test_short_blocks_between_long_ones_stay():
     assert main_text(page) == "\n\n".join([LONG.strip(), "Yes.", LONG.strip(), *values, LONG.strip()])
 
 
+def test_comments_adverts_and_stories_around_an_article():
+    article = f"<article class='post social has-comments'><h1>Cranes</h1><p>{LONG}</p><p>Yes.</p><p>{LONG}</p></article>"
+    others = [
+        f"<article class='comment'><p>First! {LONG}</p></article>",
+        f"<div class='user-comments'><p>{LONG}</p></div>",
+        f"<div class='google-ad'><p>{LONG}</p></div>",
+        f"<div><h3>Another story</h3><p>{LONG}</p></div>",
+    ]
+    for other in others:
+        assert main_text(f"<body>{article}{other}</body>") == "\n\n".join(["Cranes", LONG.strip(), "Yes.", LONG.strip()])
+
+
+def test_text_density_tells_a_menu_in_an_article_from_linked_words():
+    menu = "".join(f"<li><a href='/{k}'>Quay {k}</a></li>" for k in range(12))
+    page = f"<article><p>{LONG}</p><p><a href='/s'>Source</a></p><p><a href='/t'>Table</a></p><p>{LONG}</p><p>The end.</p><p>Thanks.</p><p>See you.</p><ul>{menu}</ul></article>"
+    assert main_text(page) == "\n\n".join([LONG.strip(), "Source", "Table", LONG.strip(), "The end.", "Thanks.", "See you."])
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.one_of(st.text(max_size=5), st.sampled_from(["<p>", "</p>", "<div class='ad'>", "</div>", "<![", "<!--", "-->", "<!", "</", "&#x110000;", "&amp", "<li>", "<script>", "<br/>", "<a"]))).map("".join))
 def test_any_markup_gives_a_text(html):
