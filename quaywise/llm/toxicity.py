@@ -99,7 +99,7 @@ def features(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield found.astype(np.int32), np.bincount(place, share, len(found)).astype(np.float32)
 
 
-def train(rows: list[tuple[int, np.ndarray, np.ndarray]], prior: float, steps: int = 200, batch: int = 128, rate: float = 0.05, decay: float = 0.3, least: float = 0.003) -> ToxicityModel:
+def train(rows: list[tuple[int, np.ndarray, np.ndarray]], prior: float, steps: int = 600, batch: int = 128, rate: float = 0.05, decay: float = 1.0, least: float = 0.003) -> ToxicityModel:
     """Fit vectors and softmax to (label, buckets, shares) by Adam over balanced batches; ``prior`` is the share of toxic texts.
 
     N-grams of fewer texts than the share ``least`` (three at least) would be learnt by heart; they keep a zero vector.
