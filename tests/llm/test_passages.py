@@ -86,3 +86,14 @@ def test_passage_is_found_whatever_earlier_documents_hold_its_seeds(spark):
     rows = [(k, " ".join(text(rng, 50) + part + text(rng, 50))) for k, part in enumerate([*parts, passage, changed], 1)]
     found = common_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r.doc_id, r.other, r.end - r.start) for r in found] == [(6, 5, 60)]
+
+
+def test_every_two_documents_with_a_passage_are_linked(spark):
+    rng = random.Random(9)
+    passage, docs = text(rng, 60), {}
+    for k in range(12):
+        own = [f"own{k}" if k % 3 and i % 20 == k else w for i, w in enumerate(passage)]
+        docs[k] = text(rng, 30 + k) + own + text(rng, 50)
+    rows = [(k, " ".join(w)) for k, w in docs.items()] + [(20, " ".join(docs[3]))]
+    found = common_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other) for r in found} == {(a, b) for a in docs for b in docs if b < a} | {(20, 3)}
