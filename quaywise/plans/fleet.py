@@ -18,6 +18,8 @@ from quaywise.sources.tables import read_table
 
 #: Times the expected spread by which two samples' distributions differ in one of a hundred cases by chance.
 DRIFT = 1.63
+#: Cells in which timers are counted, for each factor of e between two timers.
+CELLS = 100
 
 
 def plain_number(c: str) -> Column:
@@ -69,25 +71,34 @@ FROM k GROUP BY ROLLUP (month, site, kind) HAVING count(*) > 0
 def machine_timer_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a machine's timer spread differently in a month than in the one before.
 
-    ``distance`` is the greatest difference between the two months' cumulative shares (Kolmogorov-Smirnov). Equal values are
-    added up first. Then values are counted in narrow cells, which tell how many lie below each cell, and only the values
-    within a cell are put in order. So no machine's values have to meet in one task.
+    ``distance`` is the greatest difference between the two months' cumulative shares (Kolmogorov-Smirnov). Values are
+    counted in narrow cells first, which gives the difference at the end of each cell. Only cells in which it could be greater
+    than at all ends have their values put in order. So no machine's values have to meet in one task, and most are only counted.
     """
-    values = timers_as_rows(cycles(spark, folder), [MACHINE, month_of("qtf_time").alias("month")])
-    # A month's values count as the later ones for itself and as the earlier ones for the next month.
-    roles = F.array(F.struct("month", F.lit(0).alias("b"), F.lit(1).alias("a")), F.struct(F.add_months("month", 1).alias("month"), F.lit(1).alias("b"), F.lit(0).alias("a")))
-    values = values.select(MACHINE, "feature", "value", F.floor(1000 * F.log1p("value")).alias("cell"), F.inline(roles))
+    work = stored(cycles(spark, folder).select(MACHINE, month_of("qtf_time").alias("month"), *TIMERS), "timers")
+    values = timers_as_rows(work, [MACHINE, "month"]).withColumn("cell", F.floor(CELLS * F.log1p("value")))
     group = [MACHINE, "feature", "month"]
-    counted = stored(values.groupBy(*group, "cell", "value").agg(F.sum("b").alias("b"), F.sum("a").alias("a")), "values")
-    upto = Window.partitionBy(*group).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = counted.groupBy(*group, "cell").agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
+    counted = values.groupBy(*group, "cell").agg(F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("most"))
+    # A month's values count as the later ones for itself and as the earlier ones for the next month.
+    roles = F.array(F.struct("month", F.lit(0).alias("is_b"), F.lit(1).alias("is_a")), F.struct(F.add_months("month", 1).alias("month"), F.lit(1).alias("is_b"), F.lit(0).alias("is_a")))
+    cells = counted.select(MACHINE, "feature", "cell", "n", "least", "most", F.inline(roles)).groupBy(*group, "cell")
+    cells = cells.agg(*(F.sum(F.col("n") * F.col(f"is_{c}")).alias(c) for c in "ba"), (F.min("least") < F.max("most")).alias("several"))
     whole = Window.partitionBy(*group)
-    below = {f"{c}_below": F.coalesce(F.sum(c).over(upto), F.lit(0)) for c in "ba"} | {"n_before": F.sum("b").over(whole), "n_now": F.sum("a").over(whole)}
-    cells = cells.withColumns(below).drop("b", "a").where("n_before > 0 and n_now > 0")
+    upto = whole.orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
+    cells = cells.withColumns({"b_end": F.sum("b").over(upto), "a_end": F.sum("a").over(upto), "n_before": F.sum("b").over(whole), "n_now": F.sum("a").over(whole)})
+    cells = cells.where("n_before > 0 and n_now > 0").withColumn("away", F.abs(F.expr("a_end / n_now - b_end / n_before")))
+    cells = stored(cells.withColumn("at_ends", F.max("away").over(whole)), "cells")
+    # Where only one month has values, the difference is greatest at an end.
+    most = F.greatest(F.expr("a_end / n_now - (b_end - b) / n_before"), F.expr("b_end / n_before - (a_end - a) / n_now"))
+    unsure = cells.where(F.col("several") & (F.col("a") > 0) & (F.col("b") > 0) & (most > F.col("at_ends")))
+    own = F.array(F.struct(F.col("month").alias("own"), F.lit(0).alias("is_b"), F.lit(1).alias("is_a")), F.struct(F.add_months("month", -1).alias("own"), F.lit(1).alias("is_b"), F.lit(0).alias("is_a")))
+    known = [*group, "cell", "n_before", "n_now", (F.col("b_end") - F.col("b")).alias("b_below"), (F.col("a_end") - F.col("a")).alias("a_below")]
+    inner = values.withColumnRenamed("month", "own").join(unsure.select(*known, F.inline(own)), [MACHINE, "feature", "own", "cell"])
+    inner = inner.groupBy(*group, "cell", "value", "n_before", "n_now", "b_below", "a_below").agg(F.sum("is_b").alias("b"), F.sum("is_a").alias("a"))
     inside = Window.partitionBy(*group, "cell").orderBy("value")
     share = [(F.col(f"{c}_below") + F.sum(c).over(inside)) / F.col(n) for c, n in (("a", "n_now"), ("b", "n_before"))]
-    away = counted.join(cells, [*group, "cell"]).select(*group, "n_before", "n_now", F.abs(share[0] - share[1]).alias("away"))
-    found = away.groupBy(*group, "n_before", "n_now").agg(F.max("away").alias("distance"))
+    away = inner.select(*group, "n_before", "n_now", F.abs(share[0] - share[1]).alias("away"))
+    found = cells.select(away.columns).unionByName(away).groupBy(*group, "n_before", "n_now").agg(F.max("away").alias("distance"))
     limit = DRIFT * F.sqrt((F.col("n_before") + F.col("n_now")) / F.col("n_before") / F.col("n_now"))
     return found.withColumn("changed", F.col("distance") > limit)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quaywise.plans import fleet
+from quaywise.sources.stored import stored
 from tests.compare import assert_same
 
 CASES = [
@@ -22,3 +24,22 @@ def test_job_matches_sql(spark, request, which, job, sql):
     found = job(spark, folder)
     assert found.count() > 0
     assert_same(found, folder, f"SELECT {', '.join(found.columns)} FROM ({sql})")
+
+
+def test_timer_drift_keeps_no_more_rows_than_cycles(spark, scratch_dir, monkeypatch):
+    kept = []
+
+    def counted(df, name):
+        kept.append(stored(df, name))
+        return kept[-1]
+
+    monkeypatch.setattr(fleet, "stored", counted)
+    n = 6000
+    timers = [F.round(20 + 10 * F.rand(k) + (F.col("id") % 3 == 0).cast("int") * F.rand(9), 3).alias(f"qtf_x{k}") for k in range(1, 5)]
+    time = F.timestamp_seconds(1767225600 + F.col("id") * 900).alias("qtf_time")
+    rows = spark.range(n).select(F.col("id").alias("qtf_id"), F.lit("M1").alias("qtf_qcno"), *timers, time, time.alias("qtf_loaded_at"), F.lit("").alias("qtf_note"))
+    rows.write.parquet(f"{scratch_dir}/qc_measurements.parquet")
+    found = fleet.machine_timer_drift(spark, scratch_dir)
+    assert found.count() == 8
+    assert_same(found, scratch_dir, f"SELECT {', '.join(found.columns)} FROM ({fleet.MACHINE_TIMER_DRIFT_SQL})")
+    assert max(k.count() for k in kept) <= n
