@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from quaywise.functions.columns import TIMERS, any_nan, any_negative, any_null, finite
 from quaywise.operators.split import keyed_split, random_split as random_split_op
 from quaywise.plans.measurements import MACHINE, MACHINE_LABELS, labeled_rows, measurements, usable_timers
+from quaywise.session import partition_count
 
 # A row is late when it was loaded more than this long after its work cycle.
 LATE_AFTER_SECONDS = 2 * 24 * 3600
+# Rows whose cycles one task groups, about. Nearly every row has a cycle of its own, so this bounds a task's memory.
+ROWS_A_TASK = 500_000
 
 
 def delay_micros():
@@ -47,8 +50,12 @@ FROM qc_measurements GROUP BY qtf_qcno
 
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Work cycles delivered more than once: rows, distinct loads, first and last load."""
-    df = measurements(spark, folder)
+    """Work cycles delivered more than once: rows, distinct loads, first and last load.
+
+    More rows are dealt over more tasks, so none of them needs more memory for a larger table.
+    """
+    df = measurements(spark, folder).select("qtf_id", "qtf_loaded_at")
+    df = df.repartition(max(partition_count(spark), -(-df.count() // ROWS_A_TASK)), "qtf_id")
     return (
         df.groupBy("qtf_id")
         .agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quaywise.functions.columns import TIMERS
@@ -175,3 +176,13 @@ def test_merges_write_their_own_rows_and_survive_any_order_and_compaction(spark,
     # The fourth merge makes the table whole again.
     assert counts == [1, 2, 3, 1, 2, 3]
     assert_same(loading.current_measurements(spark, table), odd_dir, loading.MEASUREMENT_UPSERT_SQL)
+
+
+def test_duplicates_of_more_rows_are_dealt_over_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(q, "ROWS_A_TASK", 100, raising=False)
+    time = F.timestamp_seconds(1767225600 + F.col("id")).alias("qtf_time")
+    rows = spark.range(4000).select((F.col("id") % 1500).alias("qtf_id"), F.lit("M1").alias("qtf_qcno"), *(F.lit(1.0).alias(c) for c in TIMERS), time, time.alias("qtf_loaded_at"), F.lit("").alias("qtf_note"))
+    rows.write.parquet(f"{scratch_dir}/qc_measurements.parquet")
+    found = q.duplicate_rows_report(spark, scratch_dir)
+    assert_same(found, scratch_dir, q.DUPLICATE_ROWS_REPORT_SQL)
+    assert found.select(F.spark_partition_id()).distinct().count() > 30
