@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,7 +22,7 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 PATHS = {f: os.path.join(os.environ["TOKENIZER_DIR"], f) for f in FILES}
 ENCODERS = {f: (WordEncoder(path), Tokenizer.from_file(path)) for f, path in PATHS.items()}
 # Made up: white space, marks and control strings in odd places.
-PARTS = ["word", "Straße,", "ÀÉÎõü.", "end.\nStart", "it", ".", ",", "Word's", " ", "  ", "\n", "\t", " ", "　", "\x1c", "!?", "'s", "́", "Σ", "日本", "12", "<|endoftext|>", "<|startoftext|>", "é"]
+PARTS = ["word", "Straße,", "ÀÉÎõü.", "end.\nStart", "it", ".", ",", "Word's", " ", "  ", "\n", "\t", " ", "　", "\x1c", "!?", "'s", "́", "Σ", "日本", "12", "$$$", "TEXT", "_#", "<|endoftext|>", "<|startoftext|>", "é"]
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -31,6 +32,16 @@ def test_words_give_the_ids_of_the_whole_text(name, text):
     encoder, tokenizer = ENCODERS[name]
     whole = tokenizer.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
+    found = encoder.encode_all(pa.array(["a b", text, None, text]), end=b"last")
+    assert found.to_pylist()[1:] == [encoder.encode(text) + b"last", b"last", encoder.encode(text) + b"last"]
+
+
+def test_a_word_is_tokenized_once_whatever_marks_follow():
+    encoder, asked = WordEncoder(PATHS[FILES[0]]), []
+    for pieces in (encoder.other, encoder.after_space):
+        pieces.encode = lambda piece, encode=pieces.encode: asked.append(piece) or encode(piece)
+    encoder.encode_all(pa.array(["A word word. word$$$ word!!", "Another word, word$$$ word"]))
+    assert [piece for piece in asked if "word" in piece] == [" word"]
 
 
 @pytest.mark.parametrize("bits", [1, 8])
