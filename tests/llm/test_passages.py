@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from time import process_time
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from quaywise.llm.passages import GAP, GAP_COST, K, chains, common_passages
+from quaywise.llm.passages import GAP, GAP_COST, K, chains, common_passages, links
 
 
 def text(rng, n):
@@ -28,6 +30,58 @@ def test_best_chain_matches_all_predecessors():
         assert abs(best - max(scores)) < 1e-9
 
 
+def alike_around(a, b):
+    """Whether 32 of 40 words in a row are equal, in line or else in order, compared one by one."""
+    middle = a[8:-8]
+    line = [x == y > 0 for x, y in zip(middle, b[8:-8], strict=True)]
+    near = [x > 0 and x in b[k : k + 17] for k, x in enumerate(middle)]
+    if any(sum(line[k : k + 40]) >= 32 for k in range(37)):
+        return True
+    if all(sum(near[k : k + 40]) < 32 for k in range(37)):
+        return False
+    lengths = [0] * (len(b) + 1)
+    for x in middle:
+        row = [0]
+        for k, y in enumerate(b):
+            row.append(lengths[k] + 1 if x == y > 0 else max(lengths[k + 1], row[-1]))
+        lengths = row
+    return lengths[-1] >= 32
+
+
+def test_links_of_a_seed_match_all_pairs_compared_word_by_word():
+    rng, rows = random.Random(7), []
+    for group in range(12):
+        source = [rng.randint(1, 255) for _ in range(92)]
+        for _ in range(14):
+            near = list(source)
+            for _ in range(rng.randint(0, 30)):
+                at = rng.choice([*range(44), *range(48, 92)])
+                near[at] = rng.randint(1, 255)
+            for _ in range(rng.randint(0, 3)):  # a word more or less, with the seed left in its place
+                at = rng.randrange(44)
+                near[:44] = ([*near[:at], 9, *near[at:44]])[1:] if rng.random() < 0.5 else [9, *near[:at], *near[at + 1 : 44]]
+            if rng.random() < 0.2:
+                start = rng.randint(1, 30)  # the text begins here
+                near[:start] = [0] * start
+            rows.append((group, rng.randint(0, 9), rng.randint(0, 3), near))
+    groups, docs, before, near = (np.array(c) for c in zip(*rows, strict=True))
+    near = near.astype(np.uint8)
+    found = [p for i, j in links(groups, docs, before, near, 40, 0.8) for p in zip(i.tolist(), j.tolist(), strict=True)]
+    pairs = [(i, j) for i in range(len(rows)) for j in range(len(rows)) if groups[i] == groups[j] and docs[i] > docs[j] and (before[i] != before[j] or before[i] == 0)]
+    expected = {(i, j) for i, j in pairs if alike_around(near[i].tolist(), near[j].tolist())}
+    assert len(found) == len(set(found))
+    assert set(found) == expected
+    assert 50 < len(expected) < len(pairs) - 50
+
+
+def test_rows_that_meet_one_word_earlier_are_not_compared():
+    n = 60_000
+    near = np.random.default_rng(1).integers(1, 256, (n, 92), np.uint8)
+    began = process_time()
+    assert not list(links(np.zeros(n, np.int64), np.arange(n), np.full(n, 5), near, 40, 0.8))
+    assert process_time() - began < 2
+
+
 def test_planted_passages_are_found_and_others_not(spark):
     rng = random.Random(8)
     docs = {k: text(rng, rng.randint(0, 400)) for k in range(120)}
